@@ -1,0 +1,96 @@
+WITH impr AS (
+    SELECT impression_dt AS cal_dt, COALESCE(program_id, -999) AS program_id,
+           COALESCE(publisher_id, -999) AS publisher_id, tool_id,
+           CAST(SUM(CASE WHEN traffic_source IN (1, 2, 3) THEN 1 ELSE 0 END) AS BIGINT) AS impr_mobile,
+           CAST(COUNT(impression_id) AS BIGINT) AS impr_all
+    FROM impressions
+    WHERE impression_dt BETWEEN DATE '2018-01-01' AND DATE '2018-06-29' AND reason_code = 0
+    GROUP BY 1, 2, 3, 4
+    HAVING COUNT(impression_id) > 0),
+clk AS (
+    SELECT click_dt AS cal_dt, COALESCE(program_id, -999) AS program_id,
+           COALESCE(publisher_id, -999) AS publisher_id, tool_id,
+           CAST(SUM(CASE WHEN traffic_source IN (1, 2, 3) THEN 1 ELSE 0 END) AS BIGINT) AS click_mobile,
+           CAST(COUNT(*) AS BIGINT) AS click_all
+    FROM ad_clicks
+    WHERE click_dt BETWEEN DATE '2018-01-01' AND DATE '2018-06-29' AND reason_code = 0
+    GROUP BY 1, 2, 3, 4),
+eng AS (
+    SELECT COALESCE(i.cal_dt, c.cal_dt) AS cal_dt, COALESCE(i.program_id, c.program_id) AS program_id,
+           COALESCE(i.publisher_id, c.publisher_id) AS publisher_id, COALESCE(i.tool_id, c.tool_id) AS tool_id,
+           COALESCE(i.impr_mobile, 0) AS impr_mobile, COALESCE(i.impr_all, 0) AS impr_all,
+           COALESCE(c.click_mobile, 0) AS click_mobile, COALESCE(c.click_all, 0) AS click_all
+    FROM impr i FULL JOIN clk c
+      ON i.cal_dt = c.cal_dt AND i.program_id = c.program_id AND i.publisher_id = c.publisher_id
+     AND i.tool_id IS NOT DISTINCT FROM c.tool_id),
+lk AS (
+    SELECT click_id, tool_id FROM ad_clicks WHERE click_dt BETWEEN DATE '2017-01-01' AND DATE '2018-06-29'),
+trn AS (
+    SELECT t.txn_dt AS cal_dt, t.program_id, t.publisher_id, c.tool_id,
+           CAST(SUM(CASE WHEN dup_flag = 0 AND device_type IN (1) THEN COALESCE(gmb, 0) ELSE 0 END) AS DECIMAL(28,2)) AS gmb_desktop,
+           CAST(SUM(CASE WHEN dup_flag = 0 AND device_type IN (2, 3) THEN COALESCE(gmb, 0) ELSE 0 END) AS DECIMAL(28,2)) AS gmb_mobile,
+           CAST(SUM(CASE WHEN dup_flag = 0 AND device_type NOT IN (1, 2, 3) THEN COALESCE(gmb, 0) ELSE 0 END) AS DECIMAL(28,2)) AS gmb_other,
+           CAST(SUM(CASE WHEN device_type IN (1) THEN COALESCE(igmb, 0) ELSE 0 END) AS DECIMAL(28,2)) AS igmb_desktop,
+           CAST(SUM(CASE WHEN device_type IN (2, 3) THEN COALESCE(igmb, 0) ELSE 0 END) AS DECIMAL(28,2)) AS igmb_mobile,
+           CAST(SUM(CASE WHEN device_type NOT IN (1, 2, 3) THEN COALESCE(igmb, 0) ELSE 0 END) AS DECIMAL(28,2)) AS igmb_other,
+           CAST(COUNT(DISTINCT CASE WHEN device_type IN (1) THEN CAST(t.txn_id AS VARCHAR) || '|' || CAST(t.item_id AS VARCHAR) END) AS BIGINT) AS trx_desktop,
+           CAST(COUNT(DISTINCT CASE WHEN device_type IN (2, 3) THEN CAST(t.txn_id AS VARCHAR) || '|' || CAST(t.item_id AS VARCHAR) END) AS BIGINT) AS trx_mobile,
+           CAST(COUNT(DISTINCT CASE WHEN device_type NOT IN (1, 2, 3) THEN CAST(t.txn_id AS VARCHAR) || '|' || CAST(t.item_id AS VARCHAR) END) AS BIGINT) AS trx_other,
+           CAST(SUM(CASE WHEN buyer_type IN (1, 2) AND device_type IN (1) THEN 1 ELSE 0 END) AS BIGINT) AS norb_desktop,
+           CAST(SUM(CASE WHEN buyer_type IN (1, 2) AND device_type IN (2, 3) THEN 1 ELSE 0 END) AS BIGINT) AS norb_mobile,
+           CAST(SUM(CASE WHEN buyer_type IN (1, 2) AND device_type NOT IN (1, 2, 3) THEN 1 ELSE 0 END) AS BIGINT) AS norb_other
+    FROM txn_lines t LEFT JOIN lk c ON t.click_id = c.click_id
+    WHERE t.channel_id = 6 AND t.txn_dt BETWEEN DATE '2018-01-01' AND DATE '2018-06-29' AND t.publisher_id <> -999
+    GROUP BY 1, 2, 3, 4),
+spd AS (
+    SELECT earning_dt AS cal_dt, program_id, publisher_id, tool_id,
+           CAST(SUM(CASE WHEN traffic_source <> 0 THEN COALESCE(amount, 0) ELSE 0 END) AS DECIMAL(28,2)) AS spend_mobile,
+           CAST(SUM(CASE WHEN traffic_source = 0 THEN COALESCE(amount, 0) ELSE 0 END) AS DECIMAL(28,2)) AS spend_desktop,
+           CAST(SUM(COALESCE(amount, 0)) AS DECIMAL(28,2)) AS spend_all
+    FROM publisher_earnings
+    WHERE earning_dt BETWEEN DATE '2018-01-01' AND DATE '2018-06-29'
+    GROUP BY 1, 2, 3, 4),
+fact AS (
+    SELECT COALESCE(a.cal_dt, t.cal_dt, b.cal_dt) AS cal_dt,
+           COALESCE(a.program_id, t.program_id, b.program_id) AS program_id,
+           COALESCE(a.publisher_id, t.publisher_id, b.publisher_id) AS publisher_id,
+           COALESCE(a.tool_id, t.tool_id, b.tool_id) AS tool_id,
+           CAST(COALESCE(a.impr_mobile, 0) AS BIGINT) AS impr_mobile,
+           CAST(COALESCE(a.impr_all, 0) AS BIGINT) AS impr_all,
+           CAST(COALESCE(a.click_mobile, 0) AS BIGINT) AS click_mobile,
+           CAST(COALESCE(a.click_all, 0) AS BIGINT) AS click_all,
+           CAST(COALESCE(b.spend_mobile, 0) AS DECIMAL(28,2)) AS spend_mobile,
+           CAST(COALESCE(b.spend_desktop, 0) AS DECIMAL(28,2)) AS spend_desktop,
+           CAST(COALESCE(b.spend_all, 0) AS DECIMAL(28,2)) AS spend_all,
+           CAST(COALESCE(t.gmb_desktop, 0) AS DECIMAL(28,2)) AS gmb_desktop,
+           CAST(COALESCE(t.gmb_mobile, 0) AS DECIMAL(28,2)) AS gmb_mobile,
+           CAST(COALESCE(t.gmb_other, 0) AS DECIMAL(28,2)) AS gmb_other,
+           CAST(COALESCE(t.igmb_desktop, 0) AS DECIMAL(28,2)) AS igmb_desktop,
+           CAST(COALESCE(t.igmb_mobile, 0) AS DECIMAL(28,2)) AS igmb_mobile,
+           CAST(COALESCE(t.igmb_other, 0) AS DECIMAL(28,2)) AS igmb_other,
+           CAST(COALESCE(t.trx_desktop, 0) AS BIGINT) AS trx_desktop,
+           CAST(COALESCE(t.trx_mobile, 0) AS BIGINT) AS trx_mobile,
+           CAST(COALESCE(t.trx_other, 0) AS BIGINT) AS trx_other,
+           CAST(COALESCE(t.norb_desktop, 0) AS BIGINT) AS norb_desktop,
+           CAST(COALESCE(t.norb_mobile, 0) AS BIGINT) AS norb_mobile,
+           CAST(COALESCE(t.norb_other, 0) AS BIGINT) AS norb_other
+    FROM eng a
+    FULL JOIN trn t
+      ON a.cal_dt IS NOT DISTINCT FROM t.cal_dt AND a.program_id IS NOT DISTINCT FROM t.program_id
+     AND a.publisher_id IS NOT DISTINCT FROM t.publisher_id AND a.tool_id IS NOT DISTINCT FROM t.tool_id
+    FULL JOIN spd b
+      ON COALESCE(a.cal_dt, t.cal_dt) IS NOT DISTINCT FROM b.cal_dt
+     AND (CASE WHEN a.cal_dt IS NOT NULL THEN a.program_id ELSE t.program_id END) IS NOT DISTINCT FROM b.program_id
+     AND (CASE WHEN a.cal_dt IS NOT NULL THEN a.publisher_id ELSE t.publisher_id END) IS NOT DISTINCT FROM b.publisher_id
+     AND (CASE WHEN a.cal_dt IS NOT NULL THEN a.tool_id ELSE t.tool_id END) IS NOT DISTINCT FROM b.tool_id),
+daily AS (
+    SELECT f.cal_dt, f.program_id, pg.program_name, f.publisher_id, pb.publisher_name, bm.bm, bm.sub_bm,
+           f.tool_id, tl.tool_name, tc.category_name,
+           f.impr_mobile, f.impr_all, f.click_mobile, f.click_all, f.spend_mobile, f.spend_desktop, f.spend_all, f.gmb_desktop, f.gmb_mobile, f.gmb_other, f.igmb_desktop, f.igmb_mobile, f.igmb_other, f.trx_desktop, f.trx_mobile, f.trx_other, f.norb_desktop, f.norb_mobile, f.norb_other
+    FROM fact f
+    LEFT JOIN ad_tools tl ON f.tool_id = tl.tool_id
+    LEFT JOIN tool_categories tc ON tl.category_id = tc.category_id
+    LEFT JOIN publishers pb ON f.publisher_id = pb.publisher_id
+    LEFT JOIN programs pg ON f.program_id = pg.program_id
+    LEFT JOIN business_models bm ON f.publisher_id = bm.publisher_id)
+SELECT * FROM daily WHERE tool_id IS NULL OR publisher_id IS NULL

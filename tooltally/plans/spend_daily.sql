@@ -1,0 +1,9 @@
+WITH spd AS (
+    SELECT earning_dt AS cal_dt, program_id, publisher_id, tool_id,
+           CAST(SUM(CASE WHEN traffic_source <> 0 THEN COALESCE(amount, 0) ELSE 0 END) AS DECIMAL(28,2)) AS spend_mobile,
+           CAST(SUM(CASE WHEN traffic_source = 0 THEN COALESCE(amount, 0) ELSE 0 END) AS DECIMAL(28,2)) AS spend_desktop,
+           CAST(SUM(COALESCE(amount, 0)) AS DECIMAL(28,2)) AS spend_all
+    FROM publisher_earnings
+    WHERE earning_dt BETWEEN DATE '2018-06-21' AND DATE '2018-06-29'
+    GROUP BY 1, 2, 3, 4)
+SELECT * FROM spd

@@ -38,13 +38,17 @@ def unstage(spark: SparkSession, name: str) -> None:
 
 
 def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition value's rows into few tasks before a partitioned write.
+    """Send each partition value's rows to one task before a partitioned write.
 
-    The rebalance hint shuffles by the partition columns and lets adaptive
-    execution merge small dates and split a large one over several tasks, so a
-    date is written as a few files rather than one file per upstream task.
+    Hashing on the partition columns over the session's shuffle partitions makes
+    each date one file (or several, past ``MAX_RECORDS_PER_FILE``) written in
+    parallel with other dates, rather than one small file per upstream task and
+    date.
     """
-    return df.hint("rebalance", *partition_by) if partition_by else df
+    if not partition_by:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *partition_by)
 
 
 def _writer(df: DataFrame, partition_by: Sequence[str]):
