@@ -23,3 +23,29 @@ def test_click_lookup_reads_only_needed_columns(spark, small_dir):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "ad_clicks" in line]
     assert scans
     assert all("load_ts" not in line.split("ReadSchema:")[-1] for line in scans)
+
+
+def test_bucketed_clicks_skip_the_click_shuffle(spark, small_dir):
+    from tooltally.operators.facts import click_lookup, conversion_daily
+    from tooltally.session import scratch_database
+    from tooltally.sources.sinks import bucketed_write
+    src = load_sources(spark, small_dir)
+    db = scratch_database(spark, "bucketed")
+    bucketed_write(src.ad_clicks, f"{db}.clicks", ["click_id"], 4)
+    stored = src.replace(ad_clicks=spark.table(f"{db}.clicks"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        def plan_of(s):
+            df = conversion_daily(s.txn_lines, click_lookup(s.ad_clicks, runs.DAILY), runs.DAILY)
+            return df, df._jdf.queryExecution().executedPlan().toString()
+        plain, plain_plan = plan_of(src)
+        bucketed, bucketed_plan = plan_of(stored)
+        assert "SortMergeJoin" in bucketed_plan
+        assert bucketed_plan.count("Exchange hashpartitioning") == plain_plan.count("Exchange hashpartitioning") - 1
+        key = lambda r: tuple(str(x) for x in r)
+        assert sorted(bucketed.collect(), key=key) == sorted(plain.collect(), key=key)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

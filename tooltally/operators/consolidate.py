@@ -88,7 +88,9 @@ def tool_daily(fact: DataFrame, programs: DataFrame, publishers: DataFrame,
 
     Every lookup is a left join, so an unknown key keeps its row with NULL labels.
     A publisher with several business-model rows yields one row per such row,
-    measures repeated. Labels are copied as stored. The planner broadcasts a
+    measures repeated. Labels are copied as stored. The category is looked up
+    through the tool's category id after the tool join, so each dimension is
+    sized (and broadcast or not) on its own. The planner broadcasts a
     dimension only when its measured size is under the broadcast threshold and
     sort-merges it otherwise; publishers grow with the data, so no side is forced.
     """
@@ -96,7 +98,8 @@ def tool_daily(fact: DataFrame, programs: DataFrame, publishers: DataFrame,
             .join(programs.select("program_id", "program_name"), "program_id", "left")
             .join(publishers.select("publisher_id", "publisher_name"), "publisher_id", "left")
             .join(business_models.select("publisher_id", "bm", "sub_bm"), "publisher_id", "left")
-            .join(tool_labels(ad_tools, tool_categories), "tool_id", "left")
+            .join(ad_tools.select("tool_id", "tool_name", "category_id"), "tool_id", "left")
+            .join(tool_categories.select("category_id", "category_name"), "category_id", "left")
             .select(*DAILY_COLUMNS))
 
 

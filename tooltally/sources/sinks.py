@@ -180,3 +180,18 @@ def clustered_write(df: DataFrame, table: str, date_col: str = "cal_dt",
         .sortWithinPartitions(*keys)
     laid.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(date_col) \
         .format("parquet").mode(mode).saveAsTable(table)
+
+
+def bucketed_write(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
+                   partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Store rows hash-bucketed (and sorted) by ``keys``, optionally by date folders too.
+
+    A join on ``keys`` against such a table needs no shuffle of its side: for the
+    sales-to-click attribution this keeps a year of clicks in place while only the
+    window's sales lines are shuffled into the same buckets. New dates are added
+    with ``mode="append"`` using the same bucket count.
+    """
+    w = df.write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.mode(mode).saveAsTable(table)
