@@ -83,3 +83,27 @@ def test_clustered_write_groups_keys_within_dates(spark):
     files = back.select(F.input_file_name().alias("f"), "cal_dt", "publisher_id", "program_id").distinct()
     per_key = files.groupBy("cal_dt", "publisher_id", "program_id").agg(F.count("f").alias("n"))
     assert per_key.agg(F.max("n")).first()[0] == 1
+
+
+def test_stage_and_scan_table(spark):
+    from tooltally.sources.tables import scan_table
+    df = spark.createDataFrame([(1,)], "x int")
+    sinks.stage(df, "staged_rows", persist=True)
+    assert scan_table(spark, "staged_rows").collect()[0].x == 1
+    sinks.unstage(spark, "staged_rows")
+    assert not spark.catalog.tableExists("staged_rows")
+
+
+def test_cli_refresh_restates_the_window(spark, small_dir):
+    from tooltally import cli
+    from tooltally.plans import runs
+    from tooltally.plans.daily import build_daily, read_daily
+    from tooltally.sources.tables import load_sources
+    db = scratch_database(spark, "cli")
+    cli.main(["rebuild", "--source", small_dir, "--table", f"{db}.d", "--start", "2018-06-15",
+              "--end", "2018-06-30", "--mode", "create_table"])
+    cli.main(["refresh", "--source", small_dir, "--table", f"{db}.d", "--as-of", "2018-07-01"])
+    got = read_daily(spark, f"{db}.d").where(F.col("cal_dt").between("2018-06-21", "2018-06-29")).collect()
+    want = build_daily(load_sources(spark, small_dir), runs.DAILY).collect()
+    key = lambda r: tuple(str(x) for x in r)
+    assert sorted(got, key=key) == sorted(want, key=key)

@@ -36,7 +36,7 @@ def consolidate(engagement: DataFrame, conversions: DataFrame, spend: DataFrame,
 
     ``merged``: one row per distinct key of any input, NULL keys grouping together.
 
-    ``split``: the row splitting of the original report, where engagement (E) and
+    ``split``: the row splitting of the published report, where engagement (E) and
     sales (T) match on the key with a NULL programme or publisher matching
     nothing, and a spend (S) row joins only a key that has both E and T. Keys in
     E and S only, or T and S only, give one row without spend and one with only
@@ -105,7 +105,7 @@ def tool_daily(fact: DataFrame, programs: DataFrame, publishers: DataFrame,
 
 # Published column names of the daily table, in published order, mapped from our
 # measure names; None marks the constant-zero placeholders the layout carries.
-REFERENCE_LAYOUT_3_DEVICE = (
+PUBLISHED_LAYOUT_3_DEVICE = (
     ("impr_mobile", "impr_mobile"), ("impr_all", "impr_all"),
     ("click_mobile", "click_mobile"), ("click_all", "click_all"),
     ("gmb_desktop", "gmb_24hr_desktop"), (None, "gmb_24hr_all"),
@@ -133,7 +133,7 @@ def report_layout(daily: DataFrame, devices: int = 3) -> DataFrame:
     if devices not in (2, 3):
         raise ValueError("devices must be 2 or 3")
     cols = [F.col(c) for c in DAILY_COLUMNS[:10]]
-    for ours, published in REFERENCE_LAYOUT_3_DEVICE:
+    for ours, published in PUBLISHED_LAYOUT_3_DEVICE:
         if devices == 2 and ours in _OTHER_DEVICE:
             continue
         cols.append(F.lit(0).cast("int").alias(published) if ours is None

@@ -170,3 +170,12 @@ def publisher_daily_rollup(daily: DataFrame, measures: Sequence[str]) -> DataFra
     """Daily measures per programme and publisher, summed over tools."""
     return (daily.groupBy("cal_dt", "program_id", "publisher_id", "publisher_name")
             .agg(*[_weekly_sum(m) for m in measures]))
+
+
+def publisher_weekly_rollup(daily: DataFrame, calendar: DataFrame,
+                            measures: Sequence[str] = WEEKLY_MEASURES) -> DataFrame:
+    """The weekly measures per retail week, programme and publisher, summed over tools
+    (dates missing from the calendar drop out, NULL keys group together)."""
+    return (with_week(daily, calendar)
+            .groupBy("week_end_dt", "program_id", "publisher_id", "publisher_name")
+            .agg(*[_weekly_sum(m) for m in measures]))

@@ -90,7 +90,7 @@ def consolidated_daily_merged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def consolidated_daily_split(spark: SparkSession, base: str) -> DataFrame:
-    """The wide fact with the original report's row splitting (daily window)."""
+    """The wide fact with the published report's row splitting (daily window)."""
     return daily_fact(sources(spark, base), runs.DAILY, SPLIT)
 
 
@@ -105,7 +105,7 @@ def daily_report_layout(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_tool_reference_rows(spark: SparkSession, base: str) -> DataFrame:
-    """The 37-column daily table with the original report's split rows."""
+    """The 37-column daily table with the published report's split rows."""
     s = sources(spark, base)
     split = daily_fact(s, runs.DAILY, SPLIT)
     labelled = tool_daily(split, s.programs, s.publishers, s.business_models, s.ad_tools, s.tool_categories)
@@ -127,6 +127,23 @@ def publisher_daily_rollup(spark: SparkSession, base: str) -> DataFrame:
     return weekly.publisher_daily_rollup(build_daily(sources(spark, base), runs.DAILY), DAILY_MEASURES)
 
 
+def tool_daily_from_bucketed_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """The labelled daily tool table with clicks read from a table bucketed by click id.
+
+    The clicks are first stored bucketed and sorted by click id, the layout that
+    lets the sales-to-click join read the click history without shuffling it; the
+    rows equal those of ``tool_daily_labels``.
+    """
+    s = sources(spark, base)
+    db = scratch_database(spark, "bucketed_clicks")
+    sinks.bucketed_write(s.ad_clicks, f"{db}.ad_clicks", ["click_id"], CLICK_BUCKETS)
+    return build_daily(s.replace(ad_clicks=spark.table(f"{db}.ad_clicks")), runs.DAILY)
+
+
+# Bucket count of the stored click table; joins against it shuffle only the other side.
+CLICK_BUCKETS = 8
+
+
 # --- weekly ------------------------------------------------------------------
 
 def _ytd_daily(s: Sources) -> DataFrame:
@@ -139,6 +156,12 @@ def weekly_by_tool(spark: SparkSession, base: str) -> DataFrame:
     return weekly.weekly_by_tool(_ytd_daily(s), s.retail_calendar)
 
 
+def publisher_weekly_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date daily measures summed per retail week, programme and publisher."""
+    s = sources(spark, base)
+    return weekly.publisher_weekly_rollup(_ytd_daily(s), s.retail_calendar)
+
+
 def weekly_by_program(spark: SparkSession, base: str) -> DataFrame:
     """Year-to-date daily measures summed per retail week and programme."""
     s = sources(spark, base)
