@@ -97,13 +97,18 @@ def spend_sums(earnings: DataFrame) -> DataFrame:
 
 def stream_aggregate_upsert(spark: SparkSession, landing: str, schema: T.StructType,
                             aggregate: Callable[[DataFrame], DataFrame], table: str,
-                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                            checkpoint: str, available_now: bool = True,
+                            date_col: str | None = None, span: tuple | None = None) -> StreamingQuery:
     """Maintain ``aggregate(stream)`` per grain key in ``table`` as rows land.
 
     The streaming aggregation runs in update mode: its state holds each key's
     running values, so late rows update earlier dates and nothing is dropped.
+    ``span`` (with ``date_col``) keeps only events dated inside a closed range.
     """
-    agg = aggregate(read_landing(spark, landing, schema))
+    stream = read_landing(spark, landing, schema)
+    if span is not None:
+        stream = stream.where(F.col(date_col).between(F.lit(span[0]), F.lit(span[1])))
+    agg = aggregate(stream)
     _empty_table(spark, table, agg.schema, ("cal_dt",))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -112,15 +117,16 @@ def stream_aggregate_upsert(spark: SparkSession, landing: str, schema: T.StructT
     return _run(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
 
 
-def click_daily_stream(spark, landing, table, checkpoint, available_now=True) -> StreamingQuery:
+def click_daily_stream(spark, landing, table, checkpoint, available_now=True, span=None) -> StreamingQuery:
     """Valid-click counts per day, programme, publisher and tool, upserted as clicks land."""
-    return stream_aggregate_upsert(spark, landing, AD_CLICKS, click_counts, table, checkpoint, available_now)
+    return stream_aggregate_upsert(spark, landing, AD_CLICKS, click_counts, table, checkpoint, available_now,
+                                   "click_dt", span)
 
 
-def spend_daily_stream(spark, landing, table, checkpoint, available_now=True) -> StreamingQuery:
+def spend_daily_stream(spark, landing, table, checkpoint, available_now=True, span=None) -> StreamingQuery:
     """Daily spend per programme, publisher and tool, upserted as earnings land."""
     return stream_aggregate_upsert(spark, landing, PUBLISHER_EARNINGS, spend_sums, table, checkpoint,
-                                   available_now)
+                                   available_now, "earning_dt", span)
 
 
 # Order that decides which copy of an impression id is kept: earliest load, then
