@@ -69,10 +69,21 @@ def test_approx_lag_quantiles_rank_bounds(spark, odd_dir):
             assert sum(x <= v for x in lags) >= (q - 0.01) * len(lags)
 
 
-def test_top_publishers_are_exact_shares(spark, small_dir):
-    top = reports.approx_top_publishers(spark, small_dir)
-    rate = reports.invalid_traffic_rate(spark, small_dir)
-    assert top.where(F.col("est_share") < 0.01).count() == 0
+def test_top_publishers_match_brute_force_shares(spark, odd_dir):
+    src = load_sources(spark, odd_dir)
+    clicks = src.ad_clicks.where(F.col("click_dt").between("2018-01-01", "2018-12-31")
+                                 & (F.col("reason_code") == 0)).select("click_dt", "publisher_id").toPandas()
+    cal = src.retail_calendar.select("cal_dt", "week_end_dt").toPandas()
+    joined = clicks.merge(cal, left_on="click_dt", right_on="cal_dt")
+    totals = joined.groupby("week_end_dt").size()
+    shares = {}
+    for (week, pub), n in joined.dropna(subset=["publisher_id"]).groupby(["week_end_dt", "publisher_id"]).size().items():
+        shares[(week, int(pub))] = n / totals[week]
+    got = {(r.week_end_dt, r.publisher_id): r.est_share
+           for r in reports.approx_top_publishers(spark, odd_dir).collect()}
+    assert {k for k, v in shares.items() if v >= 0.01} <= set(got)
+    assert all(shares[k] >= 0.009 and abs(v - shares[k]) <= 0.001 for k, v in got.items())
+    rate = reports.invalid_traffic_rate(spark, odd_dir)
     assert rate.where((F.col("invalid_rate") < 0) | (F.col("invalid_rate") > 1)).count() == 0
 
 

@@ -85,16 +85,20 @@ def top_publishers(clicks: DataFrame, calendar: DataFrame, start: date, end: dat
     """Publishers holding at least ``min_share`` of a retail week's valid clicks.
 
     Counts per (week, publisher) are combined map-side, so the shuffle carries one
-    row per publisher and week per task, and the week total is a window over
-    those counts. The shares are exact; a NULL publisher counts in the total only.
+    row per publisher and week per task. Week totals are a second aggregation of
+    those counts (one row per week, a size bounded by the date range) joined back,
+    so no task has to hold all publishers of a week. The shares are exact; a NULL
+    publisher counts in the total only.
     """
     per_pub = (clicks.where(F.col("click_dt").between(F.lit(start), F.lit(end))
                             & (F.col("reason_code") == C.VALID_REASON_CODE))
                .join(calendar.select(F.col("cal_dt").alias("click_dt"), "week_end_dt"), "click_dt", "inner")
                .groupBy("week_end_dt", "publisher_id").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("week_end_dt")
-    return (per_pub.withColumn("est_share", (F.col("n") / F.sum("n").over(w)).cast("double"))
-            .where(F.col("publisher_id").isNotNull() & (F.col("est_share") >= min_share))
+    totals = per_pub.groupBy("week_end_dt").agg(F.sum("n").alias("week_n"))
+    return (per_pub.where(F.col("publisher_id").isNotNull())
+            .join(totals, "week_end_dt")
+            .withColumn("est_share", (F.col("n") / F.col("week_n")).cast("double"))
+            .where(F.col("est_share") >= min_share)
             .select("week_end_dt", "publisher_id", "est_share"))
 
 
