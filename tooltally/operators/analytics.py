@@ -174,8 +174,9 @@ def publisher_tool_components(clicks: DataFrame, start: date, end: date,
                           & (F.col("reason_code") == C.VALID_REASON_CODE)
                           & F.col("publisher_id").isNotNull() & F.col("tool_id").isNotNull())
              .select("publisher_id", "tool_id").distinct()
-             .persist(StorageLevel.MEMORY_AND_DISK))
+             .checkpoint())
     labels = edges.select("publisher_id").distinct().withColumn("label", F.col("publisher_id"))
+    cached = None
     for i in range(max_iterations):
         tool_label = edges.join(labels, "publisher_id").groupBy("tool_id").agg(F.min("label").alias("tl"))
         new = (edges.join(tool_label, "tool_id").groupBy("publisher_id").agg(F.min("tl").alias("nl"))
@@ -184,11 +185,17 @@ def publisher_tool_components(clicks: DataFrame, start: date, end: date,
                        (F.col("nl") < F.col("label")).alias("changed")))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
         changed = new.where("changed").limit(1).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = new
         labels = new.select("publisher_id", "label")
         if not changed:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_iterations} steps")
+    final = labels.checkpoint()
+    cached.unpersist()
+    labels = final
     tool_nodes = (edges.join(labels, "publisher_id").select("tool_id", "label").distinct()
                   .groupBy("label").agg(F.count(F.lit(1)).alias("n_tools")))
     pub_nodes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_publishers"))
