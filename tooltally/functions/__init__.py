@@ -1,11 +1,5 @@
 """Reusable column expressions."""
 
-from tooltally.functions.columns import (
-    count_when, device_label, event_date, fill_zero, in_codes, not_in_codes, null_safe_equal,
-    safe_ratio, sentinel_key, sum_when, sum_zero,
-)
+from tooltally.functions.columns import count_when, device_label, in_codes, safe_ratio, sentinel_key, sum_when
 
-__all__ = [
-    "count_when", "device_label", "event_date", "fill_zero", "in_codes", "not_in_codes",
-    "null_safe_equal", "safe_ratio", "sentinel_key", "sum_when", "sum_zero",
-]
+__all__ = ["count_when", "device_label", "in_codes", "safe_ratio", "sentinel_key", "sum_when"]

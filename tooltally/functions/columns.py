@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,6 @@ def in_codes(c: str | Column, codes: Iterable[int]) -> Column:
     return col(c).isin(list(codes))
 
 
-def not_in_codes(c: str | Column, codes: Iterable[int]) -> Column:
-    return ~col(c).isin(list(codes))
-
-
 def count_when(pred: Column) -> Column:
     """``SUM(CASE WHEN pred THEN 1 ELSE 0 END)`` as a BIGINT; NULL predicates count 0."""
     return F.count_if(F.coalesce(pred, F.lit(False)))
@@ -34,18 +30,6 @@ def sum_when(pred: Column | None, value: str | Column) -> Column:
     return F.sum(F.when(pred, v).otherwise(F.lit(0)))
 
 
-def sum_zero(value: str | Column) -> Column:
-    """Unconditional sum with NULL values as 0 (0 for an empty group)."""
-    return F.coalesce(F.sum(F.coalesce(col(value), F.lit(0))), F.lit(0))
-
-
-def fill_zero(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Replace NULL measures by 0, keeping each column's type."""
-    return df.select(*[
-        F.coalesce(F.col(c), F.lit(0)).cast(df.schema[c].dataType).alias(c) if c in measures else F.col(c)
-        for c in df.columns])
-
-
 def sentinel_key(c: str, sentinel: int) -> Column:
     """Map a NULL key to the sentinel value."""
     return F.coalesce(F.col(c), F.lit(sentinel)).cast("bigint").alias(c)
@@ -60,21 +44,3 @@ def device_label(source: str | Column) -> Column:
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """Real-valued ratio, NULL when the denominator is 0 or NULL."""
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))
-
-
-def event_date(ts: str | Column) -> Column:
-    """Calendar date of a timestamp."""
-    return F.to_date(col(ts))
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def all_columns_equal_key(df: DataFrame) -> list[Column]:
-    """Every column, for grouping identical rows (grouping treats NULLs as equal)."""
-    return [F.col(c) for c in df.columns]

@@ -74,13 +74,6 @@ def consolidate(engagement: DataFrame, conversions: DataFrame, spend: DataFrame,
     return exploded.select(*out)
 
 
-def tool_labels(ad_tools: DataFrame, tool_categories: DataFrame) -> DataFrame:
-    """Tool name and category name per tool id (a left lookup through the category)."""
-    return (ad_tools.select("tool_id", "tool_name", "category_id")
-            .join(tool_categories.select("category_id", "category_name"), "category_id", "left")
-            .select("tool_id", "tool_name", "category_name"))
-
-
 def tool_daily(fact: DataFrame, programs: DataFrame, publishers: DataFrame,
                business_models: DataFrame, ad_tools: DataFrame,
                tool_categories: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tooltally import config as C
 from tooltally.config import ReportWindow
-from tooltally.functions.columns import count_when, in_codes, sentinel_key, sum_when
+from tooltally.functions.columns import count_when, device_label, in_codes, sentinel_key, sum_when
 from tooltally.schemas import CONVERSION_MEASURES, GRAIN
 
 
@@ -198,7 +198,6 @@ def spend_daily(earnings: DataFrame, win: ReportWindow) -> DataFrame:
 
 def spend_by_device_label(earnings: DataFrame, win: ReportWindow) -> DataFrame:
     """Spend per grain and device label ('Mobile' for a non-zero source, else 'Desktop')."""
-    from tooltally.functions.columns import device_label
     return (earnings.where(_between("earning_dt", win.start, win.end))
             .groupBy(F.col("earning_dt").alias("cal_dt"), "program_id", "publisher_id", "tool_id",
                      device_label("traffic_source").alias("device"))
