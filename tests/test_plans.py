@@ -49,3 +49,22 @@ def test_bucketed_clicks_skip_the_click_shuffle(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_catalog_sources_with_bucketed_clicks_give_the_same_daily_table(spark, small_dir):
+    from tooltally.plans import reports
+    from tooltally.schemas import SOURCE_SCHEMAS
+    from tooltally.session import scratch_database
+    from tooltally.sources.sinks import bucketed_write
+    src = load_sources(spark, small_dir)
+    db = scratch_database(spark, "catalog_sources")
+    for name in SOURCE_SCHEMAS:
+        df = getattr(src, name)
+        if name == "ad_clicks":
+            bucketed_write(df, f"{db}.{name}", ["click_id"], 4)
+        else:
+            df.write.format("parquet").saveAsTable(f"{db}.{name}")
+    key = lambda r: tuple(str(x) for x in r)
+    got = reports.tool_daily_labels(spark, f"catalog:{db}").collect()
+    want = reports.tool_daily_labels(spark, small_dir).collect()
+    assert sorted(got, key=key) == sorted(want, key=key)

@@ -6,6 +6,8 @@
     spark-submit -m tooltally.cli weekly   --source DIR --table db.tool_daily --weekly db.tool_weekly
     spark-submit -m tooltally.cli report   --source DIR --name weekly_tool_shares --out PATH
 
+``--source catalog:<database>`` reads the ten tables from a catalog database instead.
+
 The run date is read once (``--as-of``, default today) and every window of the run
 is derived from it.
 """
@@ -19,7 +21,7 @@ from tooltally.config import daily_preset, window
 from tooltally.plans import reports
 from tooltally.plans.daily import WRITE_MODES, rebuild, rebuild_weekly, refresh_daily
 from tooltally.session import build_session
-from tooltally.sources.tables import load_sources
+from tooltally.sources.tables import load_catalog_sources, load_sources
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -27,7 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("refresh", "rebuild", "weekly", "report"):
         c = sub.add_parser(name)
-        c.add_argument("--source", required=True, help="folder holding the source tables")
+        c.add_argument("--source", required=True,
+                       help="folder holding the source tables, or catalog:<database>")
         if name != "report":
             c.add_argument("--table", required=True, help="daily table name")
         if name in ("rebuild", "weekly"):
@@ -44,7 +47,10 @@ def main(argv: list[str] | None = None) -> None:
             c.add_argument("--out", required=True, help="Parquet folder for the result")
     args = p.parse_args(argv)
     spark = build_session()
-    src = load_sources(spark, args.source)
+    if args.source.startswith("catalog:"):
+        src = load_catalog_sources(spark, args.source[len("catalog:"):])
+    else:
+        src = load_sources(spark, args.source)
     if args.command == "refresh":
         refresh_daily(src, args.table, daily_preset(args.as_of or date.today()))
     elif args.command == "rebuild":

@@ -1,7 +1,7 @@
 """Named reports: each reads a folder of source tables and returns its result.
 
 Every function takes ``(spark, base)`` where ``base`` holds the ten source tables
-(``impressions.parquet`` and so on), runs one report with the standard windows of
+(``impressions.parquet`` and so on, or a catalog database written ``catalog:<name>``), runs one report with the standard windows of
 ``tooltally.plans.runs`` over the whole tables, and returns a DataFrame.
 Reports that write tables write them to a fresh database under the session's
 checkpoint folder and return the table read back.
@@ -18,10 +18,13 @@ from tooltally.plans.daily import build_daily, daily_fact, read_daily, rebuild
 from tooltally.schemas import DAILY_MEASURES, WEEKLY_KEYS, WEEKLY_MEASURES
 from tooltally.session import scratch_database
 from tooltally.sources import sinks
-from tooltally.sources.tables import Sources, load_sources
+from tooltally.sources.tables import Sources, load_catalog_sources, load_sources
 
 
 def sources(spark: SparkSession, base: str) -> Sources:
+    """The source tables of a folder, or of a catalog database given as ``catalog:<name>``."""
+    if base.startswith("catalog:"):
+        return load_catalog_sources(spark, base[len("catalog:"):])
     return load_sources(spark, base)
 
 

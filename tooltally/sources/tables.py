@@ -62,6 +62,24 @@ def load_sources(spark: SparkSession, base: str) -> Sources:
     return Sources(**{f.name: read_source(spark, base, f.name) for f in fields(Sources)})
 
 
+def load_catalog_sources(spark: SparkSession, database: str, **tables: DataFrame) -> Sources:
+    """The ten source tables from a catalog database, with their declared columns.
+
+    Tables keep their stored layout, so a click table kept bucketed by click id
+    (see ``sinks.bucketed_write``) reaches the attribution join without a
+    shuffle. Keyword arguments replace single tables.
+    """
+    loaded = {}
+    for f in fields(Sources):
+        if f.name in tables:
+            loaded[f.name] = tables[f.name]
+            continue
+        schema = SOURCE_SCHEMAS[f.name]
+        df = spark.table(f"{database}.{f.name}")
+        loaded[f.name] = df.select(*[df[c.name].cast(c.dataType).alias(c.name) for c in schema.fields])
+    return Sources(**loaded)
+
+
 def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
               lower_bound: int, upper_bound: int, num_partitions: int,
               properties: dict | None = None) -> DataFrame:
