@@ -107,3 +107,16 @@ def test_cli_refresh_restates_the_window(spark, small_dir):
     want = build_daily(load_sources(spark, small_dir), runs.DAILY).collect()
     key = lambda r: tuple(str(x) for x in r)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_overwrite_dates_leaves_the_session_mode_as_it_was(spark):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        table = _target(spark, "mode")
+        sinks.overwrite_dates(_batch(spark), table)
+        assert spark.conf.get(key) == "static"
+        assert (date(2018, 4, 29), "old") in _state(spark, table)
+    finally:
+        spark.conf.set(key, before)

@@ -17,7 +17,6 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (running aggregates, ids already seen) lives in RocksDB on
     # local disk rather than on the JVM heap, so it can outgrow executor memory.
     "spark.sql.streaming.stateStore.providerClass":

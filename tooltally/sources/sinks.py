@@ -89,11 +89,20 @@ def append_rows(df: DataFrame, table: str) -> None:
 
 
 def overwrite_dates(df: DataFrame, table: str) -> None:
-    """Replace, in full, every date partition the batch holds; other dates stay."""
+    """Replace, in full, every date partition the batch holds; other dates stay.
+
+    ``insertInto`` ignores a per-write overwrite mode, so the session's mode is
+    switched to dynamic for this write only and restored afterwards.
+    """
     spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
     ordered = by_partition(_table_order(spark, df, table), _partition_columns(spark, table))
-    ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table, overwrite=True)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def table_dates(spark: SparkSession, table: str, date_col: str = "cal_dt") -> list[date | None]:
