@@ -145,6 +145,17 @@ def tool_efficiency_weekly(weekly: DataFrame) -> DataFrame:
                          safe_ratio(spend, gmb_total()).alias("cost_of_sale"))
 
 
+def tool_cost_per_new_buyer_weekly(weekly: DataFrame) -> DataFrame:
+    """Spend per new or reactivated buyer per tool-week, to rank tools by acquisition
+    cost: (spend_mobile + spend_desktop) over the new-buyer lines of all devices,
+    NULL when the tool-week has none."""
+    spend = F.col("spend_mobile") + F.col("spend_desktop")
+    norb = F.col("norb_desktop") + F.col("norb_mobile") + F.col("norb_other")
+    return weekly.select("week_end_dt", "program_id", "tool_id", norb.cast("bigint").alias("new_buyers"),
+                         spend.cast("decimal(38,2)").alias("spend"),
+                         safe_ratio(spend, norb).alias("cost_per_new_buyer"))
+
+
 def tool_category_weekly(weekly: DataFrame) -> DataFrame:
     """Weekly clicks, sales value and spend per programme and tool category."""
     return (weekly.groupBy("week_end_dt", "program_id", "category_name")

@@ -205,6 +205,11 @@ def tool_efficiency_weekly(spark: SparkSession, base: str) -> DataFrame:
     return weekly.tool_efficiency_weekly(_tool_weekly(sources(spark, base)))
 
 
+def tool_cost_per_new_buyer_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Spend per new or reactivated buyer per tool-week (year-to-date daily input)."""
+    return weekly.tool_cost_per_new_buyer_weekly(_tool_weekly(sources(spark, base)))
+
+
 def tool_category_weekly(spark: SparkSession, base: str) -> DataFrame:
     """Weekly clicks, sales value and spend per programme and tool category."""
     return weekly.tool_category_weekly(_tool_weekly(sources(spark, base)))
