@@ -15,11 +15,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tooltally.config import ReportWindow
+from tooltally.config import DEFAULT_LOOKBACK_DAYS, ReportWindow, window
 from tooltally.operators.consolidate import MERGED, consolidate, report_layout, tool_daily
 from tooltally.operators.facts import (
     click_daily, click_lookup, conversion_daily, engagement_daily, impression_daily, spend_daily,
 )
+from tooltally.operators.checks import dates_needing_repair
 from tooltally.operators.weekly import tool_weekly
 from tooltally.schemas import DAILY_COLUMNS, GRAIN
 from tooltally.sources import sinks
@@ -104,6 +105,27 @@ def rebuild(src: Sources, daily_table: str, win: ReportWindow, write_mode: str =
     return RunResult(daily_table, weekly_table, tuple(emptied))
 
 
+def repair_late_dates(src: Sources, daily_table: str, published_before: date, loaded_from: date,
+                      since: date, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> RunResult:
+    """Restate exactly the published dates that received fact rows after they were last
+    published: event dates from ``since`` up to the day before ``published_before``
+    with rows loaded at or after ``loaded_from`` 00:00 (a late click counts on its own
+    click date). The dates are recomputed from all rows in one plan over their span,
+    with clicks looked up ``lookback_days`` before its start; the date filter reaches
+    the scans, and every other date of the table is left as it is.
+    """
+    late = dates_needing_repair(src.facts(), published_before, loaded_from)
+    # One value per late date: bounded by the number of days in the range.
+    dates = sorted({r[0] for r in late.where(F.col("event_dt") >= F.lit(since))
+                    .select("event_dt").distinct().collect()})
+    if not dates:
+        return RunResult(daily_table, None, ())
+    win = window(dates[0], dates[-1], lookback_days)
+    batch = build_daily(src, win).where(F.col("cal_dt").isin(dates))
+    emptied = sinks.replace_dates(batch, daily_table, dates)
+    return RunResult(daily_table, None, tuple(emptied))
+
+
 def rebuild_weekly(src: Sources, daily_table: str, weekly_table: str) -> None:
     """Overwrite the weekly table in full from the whole daily table as stored."""
     spark = src.retail_calendar.sparkSession

@@ -153,6 +153,26 @@ def replace_range(df: DataFrame, table: str, start: date, end: date, date_col: s
         batch.unpersist()
 
 
+def replace_dates(df: DataFrame, table: str, dates: Sequence[date], date_col: str = "cal_dt") -> list[date]:
+    """Make the table's rows on ``dates`` exactly the batch's; dates of the list
+    without batch rows end empty, other dates are untouched. A batch row dated
+    outside the list is an error and nothing is written. Returns the emptied dates."""
+    spark = df.sparkSession
+    wanted = set(dates)
+    batch = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        present = set(_batch_dates(batch, date_col))
+        if present - wanted:
+            raise ValueError(f"batch holds dates outside the list: {sorted(map(str, present - wanted))[:5]}")
+        if present:
+            overwrite_dates(batch, table)
+        stale = sorted(wanted - present)
+        drop_dates(spark, table, stale, date_col)
+        return stale
+    finally:
+        batch.unpersist()
+
+
 def replace_from_min(df: DataFrame, table: str, date_col: str = "cal_dt") -> list[date]:
     """Delete every date from the batch's first date on (later dates included),
     then append the batch. An empty batch deletes nothing. Returns the dropped dates."""

@@ -216,19 +216,6 @@ def _with_batch_id(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def replace_dates(fresh: DataFrame, table: str, dates: Sequence) -> None:
-    """Make ``table``'s rows on ``dates`` exactly ``fresh``'s (dates without rows end empty)."""
-    spark = fresh.sparkSession
-    batch = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        present = {r[0] for r in batch.select("cal_dt").distinct().collect()}
-        if present:
-            sinks.overwrite_dates(batch, table)
-        sinks.drop_dates(spark, table, [d for d in dates if d not in present])
-    finally:
-        batch.unpersist()
-
-
 def conversion_attribution_stream(spark: SparkSession, lines_landing: str, clicks_landing: str,
                                   lines_table: str, clicks_table: str, target: str, checkpoint: str,
                                   available_now: bool = True) -> StreamingQuery:
@@ -271,7 +258,7 @@ def conversion_attribution_stream(spark: SparkSession, lines_landing: str, click
                 dates |= {r[0] for r in hit.select("txn_dt").distinct().collect()}
             if dates:
                 fresh = recompute_conversions(spark.table(lines_table), spark.table(clicks_table), sorted(dates))
-                replace_dates(fresh, target, sorted(dates))
+                sinks.replace_dates(fresh, target, sorted(dates))
         finally:
             both.unpersist()
 
