@@ -120,3 +120,26 @@ def test_overwrite_dates_leaves_the_session_mode_as_it_was(spark):
         assert (date(2018, 4, 29), "old") in _state(spark, table)
     finally:
         spark.conf.set(key, before)
+
+
+def test_cli_repair_restates_only_late_dates(spark, small_dir):
+    from tooltally import cli
+    from tooltally.config import window
+    from tooltally.operators.checks import dates_needing_repair
+    from tooltally.plans.daily import build_daily, read_daily
+    from tooltally.sources.tables import load_sources
+    src = load_sources(spark, small_dir)
+    db = scratch_database(spark, "cli_repair")
+    table = f"{db}.d"
+    # A target whose rows are all marked, so restated dates are visible.
+    marked = build_daily(src, window(date(2018, 6, 1), date(2018, 6, 20))).withColumn("tool_name", F.lit("old"))
+    sinks.create_table(marked, table)
+    cli.main(["repair", "--source", small_dir, "--table", table, "--since", "2018-06-01",
+              "--published-before", "2018-06-21", "--loaded-from", "2018-06-22"])
+    late = {r[0] for r in dates_needing_repair(src.facts(), date(2018, 6, 21), date(2018, 6, 22))
+            .where(F.col("event_dt") >= "2018-06-01").select("event_dt").collect()}
+    after = read_daily(spark, table)
+    restated = {r[0] for r in after.where(F.col("tool_name").isNull() | (F.col("tool_name") != "old"))
+                .select("cal_dt").distinct().collect()}
+    assert late and restated <= late
+    assert {r[0] for r in after.where(F.col("tool_name") == "old").select("cal_dt").distinct().collect()}.isdisjoint(late)

@@ -4,6 +4,8 @@
     spark-submit -m tooltally.cli rebuild  --source DIR --table db.tool_daily --weekly db.tool_weekly \
         --start 2018-01-01 --end 2018-06-29 [--click-start 2017-01-01] [--mode replace_range]
     spark-submit -m tooltally.cli weekly   --source DIR --table db.tool_daily --weekly db.tool_weekly
+    spark-submit -m tooltally.cli repair   --source DIR --table db.tool_daily --since 2018-04-01 \
+        --published-before 2018-06-21 --loaded-from 2018-06-22
     spark-submit -m tooltally.cli report   --source DIR --name weekly_tool_shares --out PATH
 
 ``--source catalog:<database>`` reads the ten tables from a catalog database instead.
@@ -19,7 +21,7 @@ from datetime import date
 
 from tooltally.config import daily_preset, window
 from tooltally.plans import reports
-from tooltally.plans.daily import WRITE_MODES, rebuild, rebuild_weekly, refresh_daily
+from tooltally.plans.daily import WRITE_MODES, rebuild, rebuild_weekly, refresh_daily, repair_late_dates
 from tooltally.session import build_session
 from tooltally.sources.tables import load_catalog_sources, load_sources
 
@@ -27,7 +29,7 @@ from tooltally.sources.tables import load_catalog_sources, load_sources
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="tooltally")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("refresh", "rebuild", "weekly", "report"):
+    for name in ("refresh", "rebuild", "weekly", "repair", "report"):
         c = sub.add_parser(name)
         c.add_argument("--source", required=True,
                        help="folder holding the source tables, or catalog:<database>")
@@ -42,6 +44,13 @@ def main(argv: list[str] | None = None) -> None:
             c.add_argument("--end", type=date.fromisoformat, required=True)
             c.add_argument("--click-start", type=date.fromisoformat, default=None)
             c.add_argument("--mode", choices=WRITE_MODES, default="replace_range")
+        if name == "repair":
+            c.add_argument("--since", type=date.fromisoformat, required=True,
+                           help="first date the daily table publishes")
+            c.add_argument("--published-before", type=date.fromisoformat, required=True,
+                           help="dates before this one were published earlier")
+            c.add_argument("--loaded-from", type=date.fromisoformat, required=True,
+                           help="rows loaded on or after this day were not yet published")
         if name == "report":
             c.add_argument("--name", required=True)
             c.add_argument("--out", required=True, help="Parquet folder for the result")
@@ -58,6 +67,8 @@ def main(argv: list[str] | None = None) -> None:
                 weekly_table=args.weekly)
     elif args.command == "weekly":
         rebuild_weekly(src, args.table, args.weekly)
+    elif args.command == "repair":
+        repair_late_dates(src, args.table, args.published_before, args.loaded_from, args.since)
     else:
         getattr(reports, args.name)(spark, args.source).write.mode("overwrite").parquet(args.out)
 
