@@ -68,3 +68,18 @@ def test_catalog_sources_with_bucketed_clicks_give_the_same_daily_table(spark, s
     got = reports.tool_daily_labels(spark, f"catalog:{db}").collect()
     want = reports.tool_daily_labels(spark, small_dir).collect()
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_a_date_list_reaches_every_fact_scan(spark, small_dir):
+    from datetime import date
+    from pyspark.sql import functions as F
+    from tooltally.config import window
+    dates = [date(2018, 5, 3), date(2018, 5, 20)]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        df = build_daily(load_sources(spark, small_dir), window(dates[0], dates[-1])).where(F.col("cal_dt").isin(dates))
+        plan = _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for col in ("impression_dt", "click_dt", "txn_dt", "earning_dt"):
+        assert f"In({col}, [2018-05-03,2018-05-20]" in plan
