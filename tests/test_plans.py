@@ -83,3 +83,21 @@ def test_a_date_list_reaches_every_fact_scan(spark, small_dir):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     for col in ("impression_dt", "click_dt", "txn_dt", "earning_dt"):
         assert f"In({col}, [2018-05-03,2018-05-20]" in plan
+
+
+def test_sort_merge_path_gives_the_same_daily_rows(spark, odd_dir):
+    src = load_sources(spark, odd_dir)
+    key = lambda r: tuple(str(x) for x in r)
+    broadcast_rows = sorted(build_daily(src, runs.DAILY).collect(), key=key)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = build_daily(src, runs.DAILY)
+        plan = _plan(df)
+        rows = sorted(df.collect(), key=key)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert rows == broadcast_rows
