@@ -43,10 +43,22 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None,
+         state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets the number of state partitions of a new
+    checkpoint (a restart keeps the number it recorded); the session's setting is only
+    changed while the query starts, as the query keeps its own copy of the settings."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def _empty_table(spark: SparkSession, table: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
@@ -98,7 +110,8 @@ def spend_sums(earnings: DataFrame) -> DataFrame:
 def stream_aggregate_upsert(spark: SparkSession, landing: str, schema: T.StructType,
                             aggregate: Callable[[DataFrame], DataFrame], table: str,
                             checkpoint: str, available_now: bool = True,
-                            date_col: str | None = None, span: tuple | None = None) -> StreamingQuery:
+                            date_col: str | None = None, span: tuple | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Maintain ``aggregate(stream)`` per grain key in ``table`` as rows land.
 
     The streaming aggregation runs in update mode: its state holds each key's
@@ -114,19 +127,22 @@ def stream_aggregate_upsert(spark: SparkSession, landing: str, schema: T.StructT
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, table, GRAIN)
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
+    return _run(agg.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now,
+                spark, state_partitions)
 
 
-def click_daily_stream(spark, landing, table, checkpoint, available_now=True, span=None) -> StreamingQuery:
+def click_daily_stream(spark, landing, table, checkpoint, available_now=True, span=None,
+                       state_partitions=None) -> StreamingQuery:
     """Valid-click counts per day, programme, publisher and tool, upserted as clicks land."""
     return stream_aggregate_upsert(spark, landing, AD_CLICKS, click_counts, table, checkpoint, available_now,
-                                   "click_dt", span)
+                                   "click_dt", span, state_partitions)
 
 
-def spend_daily_stream(spark, landing, table, checkpoint, available_now=True, span=None) -> StreamingQuery:
+def spend_daily_stream(spark, landing, table, checkpoint, available_now=True, span=None,
+                       state_partitions=None) -> StreamingQuery:
     """Daily spend per programme, publisher and tool, upserted as earnings land."""
     return stream_aggregate_upsert(spark, landing, PUBLISHER_EARNINGS, spend_sums, table, checkpoint,
-                                   available_now, "earning_dt", span)
+                                   available_now, "earning_dt", span, state_partitions)
 
 
 # Order that decides which copy of an impression id is kept: earliest load, then
@@ -136,7 +152,7 @@ FIRST_ARRIVAL_ORDER = ("load_ts", "impression_dt", "program_id", "publisher_id",
 
 
 def impression_first_arrivals(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Impressions with re-delivered ids removed, keeping each id's first arrival.
 
     The state store remembers, per id, that it was seen; rows of one id that land
@@ -162,7 +178,7 @@ def impression_first_arrivals(spark: SparkSession, landing: str, output: str, ch
         keep_first, IMPRESSIONS, "seen boolean", "append", GroupStateTimeout.NoTimeout)
     out = firsts.unionByName(stream.where(F.col("impression_id").isNull()))
     writer = out.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, spark, state_partitions)
 
 
 def quarantine_late_rows(spark: SparkSession, landing: str, schema: T.StructType, date_col: str,
