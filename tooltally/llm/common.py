@@ -93,23 +93,36 @@ def spanning_labels(linked: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by edges to the smallest node they connect."""
-    parent: dict[int, int] = {}
+class Forest:
+    """Union-find whose trees hang from their smallest node."""
 
-    def root(x: int) -> int:
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        parent = self.parent
         while (p := parent.setdefault(x, x)) != x:
             parent[x] = x = parent[p]
         return x
 
+    def link(self, a: Iterable[int], b: Iterable[int]) -> None:
+        for x, y in zip(a, b):
+            x, y = self.root(x), self.root(y)
+            if x != y:
+                self.parent[max(x, y)] = min(x, y)
+
+    def edges(self) -> pa.RecordBatch:
+        """An edge from each node to its root."""
+        pairs = np.array([(x, r) for x in self.parent if (r := self.root(x)) != x], dtype=np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
+def _forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's edges by edges to the smallest node they connect."""
+    forest = Forest()
     for batch in batches:
-        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            a, b = root(a), root(b)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    pairs = [(x, r) for x in parent if (r := root(x)) != x]
-    a, b = (np.array(c, dtype=np.int64) for c in zip(*pairs)) if pairs else (np.empty(0, np.int64),) * 2
-    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        forest.link(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+    yield forest.edges()
 
 
 def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
