@@ -9,7 +9,7 @@ filters; vectors that share one are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from statistics import NormalDist
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +20,31 @@ from tooltally.llm.common import Forest, Scratch, components, deal_by
 
 #: Codewords for each half; their pairs are the filters.
 CODEWORDS = 256
-#: Filters that a vector passes on average: more find more of the links just above the threshold.
-PASSED = 64
+#: Filters that nearly every vector passes at least: more find more of the links just above the threshold.
+PASSED = 32
 #: Vectors of one filter in a block of comparisons; fuller filters become pairs of blocks.
 BLOCK = 1024
 
 
-def _code(dimensions: int) -> list[np.ndarray]:
-    """Random unit codewords for the two halves of a vector; every task draws the same."""
+@lru_cache
+def _code(dimensions: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Random unit codewords for the two halves of a vector, and the caps' height; every task draws the same."""
     draw = np.random.default_rng(dimensions)
+
+    def units(count: int, size: int) -> np.ndarray:
+        found = draw.standard_normal((count, size))
+        return found / np.linalg.norm(found, axis=1, keepdims=True).clip(1e-12)
+
     half = dimensions // 2
-    words = [draw.standard_normal((CODEWORDS, n)) for n in (half, dimensions - half)]
-    return [w / np.linalg.norm(w, axis=1, keepdims=True).clip(1e-12) for w in words]
+    first, second = units(CODEWORDS, half), units(CODEWORDS, dimensions - half)
+    reached = [np.partition(np.add.outer(first @ v[:half], second @ v[half:]).ravel(), -PASSED)[-PASSED] for v in units(64, dimensions)]
+    return first, second, float(np.quantile(reached, 0.05))
 
 
 def passed_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, filter) of every filter whose direction exceeds the cap's height, sorted."""
     dimensions = vectors.shape[1]
-    first, second = _code(dimensions)
-    height = NormalDist().inv_cdf(1 - PASSED / CODEWORDS**2) * (2 / dimensions) ** 0.5
+    first, second, height = _code(dimensions)
     a, b = vectors[:, : dimensions // 2] @ first.T, vectors[:, dimensions // 2:] @ second.T
     # only codewords that reach the height with the best partner are tried with all
     row, left = np.nonzero(a + b.max(axis=1, keepdims=True) >= height)
