@@ -131,6 +131,14 @@ def test_components_match_union_find(spark):
              (97, day, datetime(2018, 3, 1, 12), None, 5, None, 0, 0, datetime(2018, 3, 2))]
     clicks = spark.createDataFrame(rows, AD_CLICKS)
     got = {r.publisher_id: (r.component_id, r.n_publishers, r.n_tools)
-           for r in analytics.publisher_tool_components(clicks, date(2018, 1, 1), date(2018, 12, 31),
-                                                        checkpoint_every=2).collect()}
+           for r in analytics.publisher_tool_components(clicks, date(2018, 1, 1), date(2018, 12, 31)).collect()}
     assert got == _brute_components(set(edges))
+
+
+def test_components_follow_a_chain_of_300_publishers(spark):
+    # Invented edges: each publisher shares one tool with the next.
+    day = date(2018, 3, 1)
+    rows = [(2 * p + k, day, datetime(2018, 3, 1, 12), None, p, f"t{p + k}", 0, 0, datetime(2018, 3, 2))
+            for p in range(300) for k in (0, 1)]
+    got = analytics.publisher_tool_components(spark.createDataFrame(rows, AD_CLICKS), date(2018, 1, 1), date(2018, 12, 31)).collect()
+    assert {(r.component_id, r.n_publishers, r.n_tools) for r in got} == {(0, 300, 301)} and len(got) == 300

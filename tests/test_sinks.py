@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -143,3 +144,24 @@ def test_cli_repair_restates_only_late_dates(spark, small_dir):
                 .select("cal_dt").distinct().collect()}
     assert late and restated <= late
     assert {r[0] for r in after.where(F.col("tool_name") == "old").select("cal_dt").distinct().collect()}.isdisjoint(late)
+
+
+def test_parallel_overwrites_leave_other_dates(spark):
+    tables = [_target(spark, f"parallel{k}") for k in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda t: sinks.overwrite_dates(_batch(spark), t), tables))
+    expected = sorted([(d, "old") for d in OLD if d != NEW] + [(NEW, "new")] * 2)
+    assert all(_state(spark, t) == expected for t in tables)
+
+
+def test_a_large_date_is_written_by_several_tasks(spark):
+    key, size = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select(F.lit(NEW).alias("cal_dt"), F.sha2(F.col("id").cast("string"), 256).alias("tag"))
+        table = f"{scratch_database(spark, 'hot')}.t"
+        sinks.create_table(rows, table)
+    finally:
+        spark.conf.set(key, before)
+    assert spark.table(table).select(F.input_file_name()).distinct().count() > 3

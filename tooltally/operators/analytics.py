@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +11,8 @@ from tooltally import config as C
 from tooltally.config import ReportWindow
 from tooltally.functions.columns import count_when, safe_ratio, sum_when
 from tooltally.operators.facts import affiliate_lines, attribute
+from tooltally.operators.graph import connected_components
+from tooltally.session import checkpoint_root
 
 
 def _lookup_range(clicks: DataFrame, win: ReportWindow) -> DataFrame:
@@ -159,43 +160,24 @@ def spend_anomaly_flags(earnings: DataFrame, start: date, end: date, days: int =
                     (F.sqrt(var_n2.cast("double")) / days).alias("sd_28")))
 
 
-def publisher_tool_components(clicks: DataFrame, start: date, end: date,
-                              max_iterations: int = 100, checkpoint_every: int = 5) -> DataFrame:
+def publisher_tool_components(clicks: DataFrame, start: date, end: date) -> DataFrame:
     """Connected components of the publisher-tool click graph, each labelled by its
     smallest publisher id, with the numbers of publisher and tool nodes.
 
-    Labels propagate by alternating minimum steps over the distinct edges
-    (publisher to tool, then tool to publisher) until no label changes. Each step
-    is a join and an aggregation, so no component is collected into one task.
-    Lineage is cut with a reliable checkpoint every few steps so a lost executor
-    recomputes only recent steps.
+    A tool ties its publishers to the smallest of them, so the graph is one of
+    publishers only; chains of any length are followed in about log(length) steps.
     """
+    checkpoint_root(clicks.sparkSession)
     edges = (clicks.where(F.col("click_dt").between(F.lit(start), F.lit(end))
                           & (F.col("reason_code") == C.VALID_REASON_CODE)
                           & F.col("publisher_id").isNotNull() & F.col("tool_id").isNotNull())
              .select("publisher_id", "tool_id").distinct()
              .checkpoint())
-    labels = edges.select("publisher_id").distinct().withColumn("label", F.col("publisher_id"))
-    cached = None
-    for i in range(max_iterations):
-        tool_label = edges.join(labels, "publisher_id").groupBy("tool_id").agg(F.min("label").alias("tl"))
-        new = (edges.join(tool_label, "tool_id").groupBy("publisher_id").agg(F.min("tl").alias("nl"))
-               .join(labels, "publisher_id")
-               .select("publisher_id", F.least("label", "nl").alias("label"),
-                       (F.col("nl") < F.col("label")).alias("changed")))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = new.where("changed").limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = new
-        labels = new.select("publisher_id", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} steps")
-    final = labels.checkpoint()
-    cached.unpersist()
-    labels = final
+    first = edges.groupBy("tool_id").agg(F.min("publisher_id").alias("first"))
+    roots = connected_components(edges.join(first, "tool_id").select("publisher_id", "first"))
+    labels = (edges.select("publisher_id").distinct()
+              .join(roots.withColumnRenamed("node", "publisher_id"), "publisher_id", "left")
+              .select("publisher_id", F.coalesce("root", "publisher_id").alias("label")))
     tool_nodes = (edges.join(labels, "publisher_id").select("tool_id", "label").distinct()
                   .groupBy("label").agg(F.count(F.lit(1)).alias("n_tools")))
     pub_nodes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_publishers"))

@@ -262,7 +262,7 @@ def dates_needing_repair(facts: dict[str, DataFrame], published_before: date,
 def validation_rules(table: str) -> dict[str, Column]:
     rules: dict[str, Column] = {}
     if table in ("impressions", "ad_clicks", "publisher_earnings"):
-        rules["tool_id_format"] = F.col("tool_id").isNotNull() & ~F.col("tool_id").rlike("^[0-9]+$")
+        rules["tool_id_format"] = (F.col("tool_id") == "") | F.col("tool_id").rlike("[^0-9]")
     if table == "ad_clicks":
         rules["date_mismatch"] = F.col("click_dt") != F.to_date("click_ts")
     if table == "txn_lines":

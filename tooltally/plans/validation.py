@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tooltally.operators.checks import flag_rule_breaks, rule_break_counts
+from tooltally.schemas import EVENT_DATE
 from tooltally.sources import sinks
 
 
@@ -23,7 +24,7 @@ def validate_sources(facts: dict[str, DataFrame], database: str) -> DataFrame:
         cols = df.columns
         flagged = flag_rule_breaks(df, table)
         sinks.replace_table(flagged.where(F.size("broken_rules") == 0).select(*cols),
-                            f"{database}.clean_{table}", partition_by=())
+                            f"{database}.clean_{table}", partition_by=(EVENT_DATE[table],))
         bad = flagged.where(F.size("broken_rules") > 0).select(
             F.lit(table).alias("source_table"), "broken_rules",
             F.to_json(F.struct(*cols)).alias("row_json"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from threading import Lock
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 # Upper bound on rows per output file, so a hot date does not produce one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Held while the session's partition overwrite mode is switched for one write.
+_overwrite_mode = Lock()
+
 
 def stage(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
     """Name an intermediate result for the session, optionally keeping it cached."""
@@ -38,17 +42,12 @@ def unstage(spark: SparkSession, name: str) -> None:
 
 
 def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Send each partition value's rows to one task before a partitioned write.
+    """Bring each partition value's rows together before a partitioned write.
 
-    Hashing on the partition columns over the session's shuffle partitions makes
-    each date one file (or several, past ``MAX_RECORDS_PER_FILE``) written in
-    parallel with other dates, rather than one small file per upstream task and
-    date.
+    Small dates become one file each instead of one per upstream task; adaptive
+    execution splits a date that is too large for one task over several.
     """
-    if not partition_by:
-        return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *partition_by)
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def _writer(df: DataFrame, partition_by: Sequence[str]):
@@ -92,17 +91,19 @@ def overwrite_dates(df: DataFrame, table: str) -> None:
     """Replace, in full, every date partition the batch holds; other dates stay.
 
     ``insertInto`` ignores a per-write overwrite mode, so the session's mode is
-    switched to dynamic for this write only and restored afterwards.
+    switched to dynamic for this write only and restored afterwards. Writes from
+    several threads take turns: none can restore the mode under another.
     """
     spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
     ordered = by_partition(_table_order(spark, df, table), _partition_columns(spark, table))
-    spark.conf.set(key, "dynamic")
-    try:
-        ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    with _overwrite_mode:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            ordered.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(key, previous)
 
 
 def table_dates(spark: SparkSession, table: str, date_col: str = "cal_dt") -> list[date | None]:
