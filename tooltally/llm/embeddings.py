@@ -20,8 +20,8 @@ from tooltally.llm.common import Forest, Scratch, components, deal_by
 
 #: Codewords for each half; their pairs are the filters.
 CODEWORDS = 256
-#: Filters that nearly every vector passes at least: more find more of the links just above the threshold.
-PASSED = 32
+#: Filters that three of four vectors pass at least: more find more of the links just above the threshold.
+PASSED = 24
 #: Vectors of one filter in a block of comparisons; fuller filters become pairs of blocks.
 BLOCK = 1024
 
@@ -38,12 +38,14 @@ def _code(dimensions: int) -> tuple[np.ndarray, np.ndarray, float]:
     half = dimensions // 2
     first, second = units(CODEWORDS, half), units(CODEWORDS, dimensions - half)
     reached = [np.partition(np.add.outer(first @ v[:half], second @ v[half:]).ravel(), -PASSED)[-PASSED] for v in units(64, dimensions)]
-    return first, second, float(np.quantile(reached, 0.05))
+    return first, second, float(np.quantile(reached, 0.25))
 
 
 def passed_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, filter) of every filter whose direction exceeds the cap's height, sorted."""
     dimensions = vectors.shape[1]
+    if dimensions < 4:  # too few directions to tell apart: one filter for all
+        return np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
     first, second, height = _code(dimensions)
     a, b = vectors[:, : dimensions // 2] @ first.T, vectors[:, dimensions // 2:] @ second.T
     # only codewords that reach the height with the best partner are tried with all
