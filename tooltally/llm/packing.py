@@ -14,7 +14,6 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,8 @@ from tokenizers import Tokenizer
 
 from tooltally.llm.common import Scratch
 
-#: Words whose ids a Python process remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words, and parts of words, whose ids a task remembers; beyond it, it starts afresh.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 200_000, 500_000
 
 Pattern = tuple[tuple[int, int], ...]
 
@@ -194,9 +193,10 @@ class WordEncoder:
         """The ids as little-endian unsigned 32-bit numbers."""
         if not self.by_word:
             return self._whole(text)
-        for known in (self.words, self.parts):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts.clear()
         words = text.replace("\n", " ").split(" ")
         known = self.words
         for word in words:
@@ -205,15 +205,9 @@ class WordEncoder:
         return b"".join(map(known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this Python process; its remembered words serve later tasks too."""
-    return WordEncoder(tokenizer_json)
-
-
 def _pieces(tokenizer_json: str, capacity: int, end_id: int, with_ids: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_json).encode
+        encode = WordEncoder(tokenizer_json).encode
         end = np.array([end_id], dtype="<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
