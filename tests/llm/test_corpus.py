@@ -2,6 +2,8 @@
 
 import random
 import zlib
+from collections import Counter
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,7 +113,30 @@ def test_packing_plan():
                 assert at == end
                 end += length
             assert end <= capacity
-        assert len(sizes) <= 11 * -(-sum(n * c for n, c in counts.items()) // capacity) // 9 + sum(c for n, c in counts.items() if 2 * n > capacity)
+
+
+@lru_cache(maxsize=None)
+def _fewest(items, capacity):
+    """The fewest sequences for sorted ``items``, by trying every set around the largest."""
+    if not items:
+        return 0
+    rest, best = items[:-1], len(items)
+    for chosen in range(1 << len(rest)):
+        if items[-1] + sum(x for k, x in enumerate(rest) if chosen >> k & 1) <= capacity:
+            best = min(best, 1 + _fewest(tuple(x for k, x in enumerate(rest) if not chosen >> k & 1), capacity))
+    return best
+
+
+def test_reduction_keeps_the_optimum_and_best_fit_its_bound():
+    for _ in range(200):
+        capacity = pick.randint(5, 25)
+        items = tuple(sorted(pick.randint(1, capacity) for _ in range(pick.randint(1, 8))))
+        fewest = _fewest(items, capacity)
+        stock = packing.Stock(Counter(items))
+        fixed = sum(n for n, _ in packing.reduce_by_dominance(stock, capacity))
+        assert fixed + _fewest(tuple(sorted(stock.count.elements())), capacity) == fewest
+        used = fixed + sum(n for n, _ in packing.best_fit(stock, capacity))
+        assert 9 * used <= 11 * fewest + 6
 
 
 def test_packed_ids(spark, texts):
