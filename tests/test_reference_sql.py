@@ -59,7 +59,7 @@ def test_report_matches_sql_on_odd_rows(spark, duck_odd, odd_dir, name):
     _compare(spark, duck_odd, odd_dir, name)
 
 
-@pytest.mark.parametrize("name", ["tool_daily_labels", "consolidated_daily_split", "weekly_tool_rebuild",
-                                  "conversion_daily", "spend_anomaly_flags"])
+@pytest.mark.parametrize("name", ["sale_attribution", "publisher_tool_components", "click_to_sale_lag",
+                                  "spend_anomaly_flags"])
 def test_report_matches_sql_on_small_tables(spark, duck_small, small_dir, name):
     _compare(spark, duck_small, small_dir, name)
