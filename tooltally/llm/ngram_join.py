@@ -4,6 +4,10 @@ N-grams are ordered by their hash, and that global order is cut into fragments:
 two similar sets of a size can differ in, plus one. So two similar documents agree on at
 least one whole fragment, and only documents that share one are compared. Their overlaps are
 then counted fragment by fragment and summed per pair.
+
+Standing lines and passages fill single fragments of many unrelated documents. There are a few
+fragments more than needed, so that similar documents agree on several; a document that shares
+fewer with all others together is similar to none.
 """
 
 from __future__ import annotations
@@ -53,50 +57,76 @@ class SizeClasses:
         return 2 + (self.bounds[k + 1] - 1) * (100 - self.percent) // 1000
 
 
-def _fragment_hashes(found: np.ndarray, sums: np.ndarray, k: int, count: int, spare: int) -> np.ndarray:
+def _fragment_hashes(found: np.ndarray, sums: np.ndarray, k: int, count: int, spare: int) -> tuple[np.ndarray, int]:
+    """The fragments to match, and a number of which similar sets share more. The lowest bit tells ``k`` and ``k`` + 1 apart."""
     cuts = (np.arange(count + 1, dtype=np.float64) * (2.0**64 / count))
     cuts[-1] = 0
     at = np.searchsorted(found, cuts.astype(np.uint64))
     at[-1] = len(found)
     hashes = mix((sums[at[1:]] - sums[at[:-1]]) + mix(np.arange(count, dtype=np.uint64) + (np.uint64(k + 1) << np.uint64(40))))
+    hashes = hashes & ~np.uint64(1) | np.uint64(k & 1)
     full = at[1:] > at[:-1]
-    return hashes[full] if count - full.sum() <= spare else hashes
+    left = spare - int(count - full.sum())
+    return (hashes[full], left) if left >= 0 else (hashes, -1)
+
+
+def _lists(lengths: list[int], values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), values)
 
 
 def _profiles(words: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = SizeClasses(percent)
         for batch in batches:
-            rows, lengths, parts = [], [], []
+            rows, parts = [], []
             for found in shingle_sets(batch.column(1), words):
                 n = len(found)
                 sums = np.zeros(n + 1, dtype=np.uint64)
                 np.cumsum(mix(found), out=sums[1:])
-                own = []
+                k = sizes.find(n) if n else 0
                 if n:
-                    k = sizes.find(n)
-                    own = [_fragment_hashes(found, sums, c, sizes.fragments(c), sizes.spare(c)) for c in (k, k + 1)]
-                rows.append((n, sizes.find(n) if n else 0, sums[-1], np.bitwise_xor.reduce(found * np.uint64(n | 1)) if n else 0))
-                parts += own
-                lengths.append(sum(map(len, own)))
+                    parts += [(c, *_fragment_hashes(found, sums, c, sizes.fragments(c), sizes.spare(c))) for c in (k, k + 1)]
+                rows.append((n, k, sums[-1], np.bitwise_xor.reduce(found * np.uint64(n | 1)) if n else 0))
             table = np.array(rows, dtype=np.uint64).reshape(-1, 4).view(np.int64)
-            flat = np.concatenate(parts).view(np.int64) if parts else np.empty(0, np.int64)
-            ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+            target, hashes, spare = zip(*parts) if parts else [()] * 3
+            flat = np.concatenate(hashes).view(np.int64) if parts else np.empty(0, np.int64)
+            cut = pa.StructArray.from_arrays(
+                [pa.array([c & 1 for c in target], pa.int64()), pa.array(spare, pa.int32()), _lists([len(h) for h in hashes], pa.array(flat))],
+                names=["odd", "spare", "fragments"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(table[:, c]) for c in range(4)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["id", "n", "size_class", "h1", "h2", "fragments"])
+                [batch.column(0), *(pa.array(table[:, c]) for c in range(4)), _lists([2 * (r[0] > 0) for r in rows], cut)],
+                names=["id", "n", "size_class", "h1", "h2", "cuts"])
     return run
 
 
-def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between neighbouring rows of equal fragment in sorted partitions."""
-    last = np.empty((2, 0), dtype=np.int64)
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose fragment another row has too, from partitions sorted by fragment."""
+    held, seen = np.empty((2, 0), dtype=np.int64), False  # the last row, and whether it equals the one before
+
+    def out(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1])], names=["fragment", "id"])
+
     for batch in batches:
-        both = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-        same = (both[0, 1:] == both[0, :-1]) & (both[1, 1:] != both[1, :-1])
-        pairs = np.unique(np.stack([both[1, 1:][same], both[1, :-1][same]]), axis=1)
-        last = both[:, -1:]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+        rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        if rows.shape[1]:
+            same = np.concatenate(([seen], rows[0, 1:] == rows[0, :-1]))
+            yield out(rows[:, :-1][:, same[:-1] | same[1:]])
+            held, seen = rows[:, -1:], bool(same[-1])
+    if seen:
+        yield out(held)
+
+
+def _candidates(single: DataFrame, scratch: Scratch) -> DataFrame:
+    """Edges that connect all documents which may be similar, from their ids and ``cuts``."""
+    parts = single.select("id", F.inline("cuts")).select(F.explode("fragments").alias("fragment"), "id")
+    shared = scratch.save(deal_by(parts, ["fragment"]).mapInArrow(_shared, "fragment long, id long"), "shared")
+    shared = shared.withColumn("odd", F.col("fragment").bitwiseAND(F.lit(1).cast("long")))
+    needed = single.select("id", F.inline(F.transform("cuts", lambda c: F.struct(c.odd.alias("odd"), c.spare.alias("spare")))))
+    enough = scratch.save(shared.groupBy("id", "odd").count().join(needed, ["id", "odd"]).where("count > spare")
+                          .select("id", "odd").distinct(), "enough")
+    matched = scratch.save(join_ids(shared, enough, ["id", "odd"]).select("fragment", "id"), "matched")
+    least = matched.groupBy("fragment").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    return matched.join(least, "fragment").select("id", "least").where("id <> least").distinct()
 
 
 def _sets(words: int):
@@ -155,13 +185,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = scratch.save(docs.mapInArrow(_profiles(words, percent), "id long, n long, size_class long, h1 long, h2 long, fragments array<long>"), "profiles")
+    rows = scratch.save(docs.mapInArrow(
+        _profiles(words, percent), "id long, n long, size_class long, h1 long, h2 long, "
+        "cuts array<struct<odd: long, spare: int, fragments: array<long>>>"), "profiles")
     key = ["n", "h1", "h2"]
     first = scratch.save(rows.where("n > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("first")), "first")
     # copies have equal sets: only the first of them is compared
-    single = rows.join(first.select(F.col("first").alias("id"), *key), ["id", *key], "left_semi").select("id", "size_class", "fragments")
-    parts = single.select(F.explode("fragments").alias("fragment"), "id")
-    candidates = components(deal_by(parts, ["fragment"], ["id"]).mapInArrow(_neighbours, "a long, b long"), scratch, "candidates")
+    single = rows.join(first.select(F.col("first").alias("id"), *key), ["id", *key], "left_semi").select("id", "size_class", "cuts")
+    candidates = components(_candidates(single, scratch), scratch, "candidates")
     # sets are compared with those of their own range of sizes and the next
     places = candidates.select(F.col("node").alias("id"), "root").join(single.select("id", "size_class"), "id") \
         .select("id", "root", F.explode(F.array("size_class", F.col("size_class") + 1)).alias("target"))
