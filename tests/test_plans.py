@@ -1,6 +1,6 @@
 """Physical plan checks: filters reach the scans, no nested-loop joins or Python UDFs."""
 
-from tooltally.plans import runs
+from tooltally.plans import reports, runs
 from tooltally.plans.daily import build_daily
 from tooltally.sources.tables import load_sources
 
@@ -101,3 +101,10 @@ def test_sort_merge_path_gives_the_same_daily_rows(spark, odd_dir):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert rows == broadcast_rows
+
+
+def test_checks_read_each_table_once(spark, small_dir):
+    assert _plan(reports.skew_profile(spark, small_dir)).count("FileScan parquet") == 1
+    top = _plan(reports.approx_top_publishers(spark, small_dir))
+    assert top.count("FileScan parquet") == 2  # clicks and the calendar
+    assert "Expand" not in _plan(reports.conversion_audit(spark, small_dir))

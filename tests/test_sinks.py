@@ -165,3 +165,29 @@ def test_a_large_date_is_written_by_several_tasks(spark):
     finally:
         spark.conf.set(key, before)
     assert spark.table(table).select(F.input_file_name()).distinct().count() > 3
+
+
+@pytest.mark.parametrize("devices, columns", [(3, 37), (2, 33)])
+def test_cli_refreshes_a_published_layout_and_its_weeks(spark, small_dir, devices, columns):
+    from tooltally import cli
+    from tooltally.operators.weekly import tool_weekly
+    from tooltally.plans.daily import read_daily
+    from tooltally.schemas import WEEKLY_MEASURES
+    from tooltally.sources.tables import load_sources
+    db = scratch_database(spark, "layout")
+    daily, weekly = f"{db}.d", f"{db}.w"
+    cli.main(["rebuild", "--source", small_dir, "--table", daily, "--weekly", weekly, "--start", "2018-06-10", "--end", "2018-06-24",
+              "--mode", "create_table", "--devices", str(devices), "--attributed-only", "--engagement-start", "2018-06-12"])
+    first = read_daily(spark, daily)
+    assert len(spark.table(daily).columns) == columns
+    assert first.where("impr_all > 0").agg(F.min("cal_dt")).first()[0] >= date(2018, 6, 12)
+    assert first.where("tool_id is null and trx_desktop + trx_mobile > 0").count() == 0
+    def weeks():
+        return sorted(map(str, spark.table(weekly).select(*sorted(spark.table(weekly).columns)).collect()))
+
+    for _ in range(2):
+        cli.main(["refresh", "--source", small_dir, "--table", daily, "--weekly", weekly, "--as-of", "2018-07-01"])
+        stored = read_daily(spark, daily)
+        assert stored.agg(F.max("cal_dt")).first()[0] == date(2018, 6, 29)
+        want = tool_weekly(stored, load_sources(spark, small_dir).retail_calendar, [m for m in WEEKLY_MEASURES if m in stored.columns])
+        assert weeks() == sorted(map(str, want.select(*sorted(want.columns)).collect()))

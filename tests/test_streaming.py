@@ -38,19 +38,21 @@ def test_click_counts_upsert_across_a_restart(spark):
 
 
 def test_first_arrivals_keep_the_earliest_copy(spark):
-    landing, ckpt, out = scratch_path(spark, "land"), scratch_path(spark, "ckpt"), scratch_path(spark, "out")
+    landing, ckpt = scratch_path(spark, "land"), scratch_path(spark, "ckpt")
+    table = f"{scratch_database(spark, 'stream_first')}.t"
     d = date(2018, 3, 1)
     rows = [(1, d, 1, 1, "7", 0, 0, _ts(d, 20)), (1, d, 1, 1, "7", 1, 0, _ts(d, 20)),
             (2, d, 1, 2, "7", 0, 0, _ts(d, 21)), (None, d, 1, 2, "7", 0, 0, _ts(d, 21)),
             (None, d, 1, 2, "7", 0, 0, _ts(d, 21))]
     again = [(1, d, None, 1, "7", 0, 0, _ts(d, 23)), (2, d, 1, 2, "8", 0, 0, _ts(d, 23)),
-             (3, d, 1, 3, "7", 0, 0, _ts(d, 23))]
+             (3, d, 1, 3, "7", 0, 0, _ts(d, 23)), (2, d, 1, 2, "9", 0, 0, _ts(d, 1))]
     _land(spark, rows, IMPRESSIONS, landing)
-    jobs.impression_first_arrivals(spark, landing, out, ckpt).awaitTermination()
+    jobs.impression_first_arrivals(spark, landing, table, ckpt).awaitTermination()
     _land(spark, again, IMPRESSIONS, landing)
-    jobs.impression_first_arrivals(spark, landing, out, ckpt).awaitTermination()
-    got = [tuple(r) for r in spark.read.schema(IMPRESSIONS).parquet(out).collect()]
-    expected = sorted([rows[0], rows[2], rows[3], rows[4], again[2]], key=lambda r: str(r))
+    jobs.impression_first_arrivals(spark, landing, table, ckpt).awaitTermination()
+    got = [tuple(r) for r in jobs.first_arrivals(spark.table(table)).collect()]
+    # the earliest copy of id 2 lands in the later file
+    expected = sorted([rows[0], again[3], rows[3], rows[4], again[2]], key=str)
     assert sorted(got, key=str) == expected
 
 

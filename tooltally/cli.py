@@ -1,8 +1,10 @@
 """Command line for the scheduled and manual jobs.
 
-    spark-submit -m tooltally.cli refresh  --source DIR --table db.tool_daily [--as-of 2018-07-01]
+    spark-submit -m tooltally.cli refresh  --source DIR --table db.tool_daily [--weekly db.tool_weekly] \
+        [--as-of 2018-07-01]
     spark-submit -m tooltally.cli rebuild  --source DIR --table db.tool_daily --weekly db.tool_weekly \
-        --start 2018-01-01 --end 2018-06-29 [--click-start 2017-01-01] [--mode replace_range]
+        --start 2018-01-01 --end 2018-06-29 [--click-start 2017-01-01] [--mode replace_range] \
+        [--engagement-start 2018-06-21] [--attributed-only] [--devices 3]
     spark-submit -m tooltally.cli weekly   --source DIR --table db.tool_daily --weekly db.tool_weekly
     spark-submit -m tooltally.cli repair   --source DIR --table db.tool_daily --since 2018-04-01 \
         --published-before 2018-06-21 --loaded-from 2018-06-22
@@ -17,6 +19,7 @@ is derived from it.
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
 from datetime import date
 
 from tooltally.config import daily_preset, window
@@ -35,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
                        help="folder holding the source tables, or catalog:<database>")
         if name != "report":
             c.add_argument("--table", required=True, help="daily table name")
-        if name in ("rebuild", "weekly"):
+        if name in ("refresh", "rebuild", "weekly"):
             c.add_argument("--weekly", required=name == "weekly", help="weekly table name")
         if name == "refresh":
             c.add_argument("--as-of", type=date.fromisoformat, default=None)
@@ -44,6 +47,11 @@ def main(argv: list[str] | None = None) -> None:
             c.add_argument("--end", type=date.fromisoformat, required=True)
             c.add_argument("--click-start", type=date.fromisoformat, default=None)
             c.add_argument("--mode", choices=WRITE_MODES, default="replace_range")
+            c.add_argument("--engagement-start", type=date.fromisoformat, default=None,
+                           help="first day of impressions and clicks, if later than that of sales and spend")
+            c.add_argument("--attributed-only", action="store_true", help="leave out sales credited to no tool")
+            c.add_argument("--devices", type=int, choices=(2, 3), default=None,
+                           help="create the table in the published layout for so many devices")
         if name == "repair":
             c.add_argument("--since", type=date.fromisoformat, required=True,
                            help="first date the daily table publishes")
@@ -61,10 +69,10 @@ def main(argv: list[str] | None = None) -> None:
     else:
         src = load_sources(spark, args.source)
     if args.command == "refresh":
-        refresh_daily(src, args.table, daily_preset(args.as_of or date.today()))
+        refresh_daily(src, args.table, daily_preset(args.as_of or date.today()), args.weekly)
     elif args.command == "rebuild":
-        rebuild(src, args.table, window(args.start, args.end, click_start=args.click_start), args.mode,
-                weekly_table=args.weekly)
+        win = replace(window(args.start, args.end, click_start=args.click_start), engagement_start=args.engagement_start)
+        rebuild(src, args.table, win, args.mode, args.weekly, args.attributed_only, args.devices)
     elif args.command == "weekly":
         rebuild_weekly(src, args.table, args.weekly)
     elif args.command == "repair":

@@ -82,43 +82,41 @@ def invalid_traffic_rate(clicks: DataFrame, calendar: DataFrame, start: date, en
 
 
 def top_publishers(clicks: DataFrame, calendar: DataFrame, start: date, end: date,
-                   min_share: float = 0.01) -> DataFrame:
-    """Publishers holding at least ``min_share`` of a retail week's valid clicks.
-
-    Counts per (week, publisher) are combined map-side, so the shuffle carries one
-    row per publisher and week per task. Week totals are a second aggregation of
-    those counts (one row per week, a size bounded by the date range) joined back,
-    so no task has to hold all publishers of a week. The shares are exact; a NULL
-    publisher counts in the total only.
+                   min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Publishers holding at least ``min_share`` of a retail week's valid clicks, in one pass.
+
+    Each week keeps a sketch of its ``tracked`` most frequent publishers, which overstates a
+    count by at most 3.5 / ``tracked`` of the week's clicks and never understates it: no publisher
+    above ``min_share`` is missed. A NULL publisher counts in the total only.
     """
-    per_pub = (clicks.where(F.col("click_dt").between(F.lit(start), F.lit(end))
-                            & (F.col("reason_code") == C.VALID_REASON_CODE))
-               .join(calendar.select(F.col("cal_dt").alias("click_dt"), "week_end_dt"), "click_dt", "inner")
-               .groupBy("week_end_dt", "publisher_id").agg(F.count(F.lit(1)).alias("n")))
-    totals = per_pub.groupBy("week_end_dt").agg(F.sum("n").alias("week_n"))
-    return (per_pub.where(F.col("publisher_id").isNotNull())
-            .join(totals, "week_end_dt")
-            .withColumn("est_share", (F.col("n") / F.col("week_n")).cast("double"))
-            .where(F.col("est_share") >= min_share)
-            .select("week_end_dt", "publisher_id", "est_share"))
+    most = int(2 / min_share)
+    weekly = (clicks.where(F.col("click_dt").between(F.lit(start), F.lit(end))
+                           & (F.col("reason_code") == C.VALID_REASON_CODE))
+              .join(calendar.select(F.col("cal_dt").alias("click_dt"), "week_end_dt"), "click_dt", "inner")
+              .groupBy("week_end_dt")
+              .agg(F.count(F.lit(1)).alias("week_n"), F.expr(f"approx_top_k(publisher_id, {most}, {tracked})").alias("top")))
+    return (weekly.select("week_end_dt", "week_n", F.inline("top"))
+            .select("week_end_dt", F.col("item").alias("publisher_id"), (F.col("count") / F.col("week_n")).cast("double").alias("est_share"))
+            .where(F.col("publisher_id").isNotNull() & (F.col("est_share") >= min_share)))
 
 
 def approx_weekly_trx(txns: DataFrame, clicks: DataFrame, calendar: DataFrame, win: ReportWindow,
-                      rsd: float = 0.01) -> DataFrame:
+                      log_size: int = 14) -> DataFrame:
     """Approximate weekly distinct (txn_id, item_id) pairs per programme and tool.
 
-    Lines are credited as in the daily conversions; a HyperLogLog++ sketch per
-    group (relative standard deviation ``rsd``) replaces the exact distinct count,
-    so the weekly figure counts a pair once even when it spans several days.
+    Lines are credited as in the daily conversions; a HyperLogLog sketch per group replaces
+    the exact distinct count, so the weekly figure counts a pair once even when it spans
+    several days. A sketch of few pairs is small; it grows to 2**``log_size`` registers, whose
+    standard error is under 1 %.
     """
     lines = affiliate_lines(txns, win.start, win.end).select(
         "txn_dt", "program_id", "click_id", "txn_id", "item_id")
     credited = attribute(lines, _lookup_range(clicks, win).select("click_id", "tool_id"))
     pair = F.when(F.col("txn_id").isNotNull() & F.col("item_id").isNotNull(),
-                  F.struct("txn_id", "item_id"))
+                  F.xxhash64("txn_id", "item_id"))
     return (credited.join(calendar.select(F.col("cal_dt").alias("txn_dt"), "week_end_dt"), "txn_dt", "inner")
             .groupBy("week_end_dt", "program_id", "tool_id")
-            .agg(F.approx_count_distinct(pair, rsd).cast("double").alias("est_trx")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(pair, log_size)).cast("double").alias("est_trx")))
 
 
 def spend_anomaly_flags(earnings: DataFrame, start: date, end: date, days: int = 28,

@@ -13,7 +13,7 @@ from tooltally import config as C
 from tooltally.config import ReportWindow
 from tooltally.functions.columns import count_when, in_codes, sum_when
 from tooltally.operators.facts import affiliate_lines
-from tooltally.schemas import EVENT_DATE
+from tooltally.schemas import DAILY_MEASURES, EVENT_DATE, GRAIN, is_money
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -25,7 +25,8 @@ def conversion_audit(txns: DataFrame, clicks: DataFrame, win: ReportWindow, tool
 
     Lines meet every click row of the tool with their click id (an inner match,
     repeats multiply). Desktop is device 1, mobile 2 or 3, and ``_all`` takes every
-    line, a NULL device included.
+    line, a NULL device included. Each (txn_id, item_id) first becomes one row, so the
+    distinct pairs are a plain count and no line is copied per measure.
     """
     lines = affiliate_lines(txns, win.start, win.end).select(
         "txn_id", "item_id", "txn_dt", "program_id", "click_id", "device_type", "dup_flag",
@@ -39,19 +40,21 @@ def conversion_audit(txns: DataFrame, clicks: DataFrame, win: ReportWindow, tool
                "mobile": in_codes(dev, C.SALES_MOBILE_DEVICES), "all": F.lit(True)}
     dup0 = F.col("dup_flag") == 0
     norb = in_codes("buyer_type", C.NEW_BUYER_TYPES)
-    aggs: list[Column] = []
-    for fam in ("gmb", "igmb", "trx", "norb"):
-        for name, pred in buckets.items():
-            if fam == "gmb":
-                a = sum_when(pred & dup0, "gmb").cast("decimal(28,2)")
-            elif fam == "igmb":
-                a = sum_when(pred, "igmb").cast("decimal(28,2)")
-            elif fam == "trx":
-                a = F.count_distinct(F.when(pred, F.col("txn_id")), F.col("item_id"))
-            else:
-                a = count_when(pred & norb)
-            aggs.append(a.alias(f"{fam}_{name}"))
-    return credited.groupBy(F.col("txn_dt").alias("cal_dt"), "program_id", "tool_id").agg(*aggs)
+    keys = ("cal_dt", "program_id", "tool_id")
+    partial: list[Column] = []
+    for name, pred in buckets.items():
+        partial += [sum_when(pred & dup0, "gmb").alias(f"gmb_{name}"), sum_when(pred, "igmb").alias(f"igmb_{name}"),
+                    count_when(pred).alias(f"trx_{name}"), count_when(pred & norb).alias(f"norb_{name}")]
+    per_pair = credited.withColumnRenamed("txn_dt", "cal_dt").groupBy(*keys, "txn_id", "item_id").agg(*partial)
+    is_pair = F.col("txn_id").isNotNull() & F.col("item_id").isNotNull()
+
+    def total(fam: str, name: str) -> Column:
+        c = F.col(f"{fam}_{name}")
+        if fam == "trx":
+            return count_when(is_pair & (c > 0))
+        return F.sum(c).cast("bigint" if fam == "norb" else "decimal(28,2)")
+
+    return per_pair.groupBy(*keys).agg(*[total(fam, name).alias(f"{fam}_{name}") for fam in AUDIT_FAMILIES for name in buckets])
 
 
 AUDIT_FAMILIES = ("gmb", "igmb", "trx", "norb")
@@ -139,10 +142,10 @@ def skew_profile(df: DataFrame, key: str = "publisher_id", buckets: int = 64) ->
     spark = df.sparkSession
     counts = (df.select(F.coalesce(F.pmod(F.col(key), F.lit(buckets)), F.lit(-1)).cast("int").alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("n_rows")))
-    all_buckets = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    all_buckets = spark.range(-1, buckets).select(F.col("id").cast("int").alias("bucket"))
     full = (all_buckets.join(counts, "bucket", "left")
-            .select("bucket", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
-            .unionByName(counts.where(F.col("bucket") == -1)))
+            .where((F.col("bucket") >= 0) | F.col("n_rows").isNotNull())
+            .select("bucket", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
     # At most buckets + 1 rows: a single-partition window is bounded by the bucket count.
     real = F.when(F.col("bucket") >= 0, F.col("n_rows"))
     w = Window.partitionBy()
@@ -152,13 +155,16 @@ def skew_profile(df: DataFrame, key: str = "publisher_id", buckets: int = 64) ->
 
 def click_id_fanout(clicks: DataFrame, txns: DataFrame, channel: int = C.AFFILIATE_CHANNEL) -> DataFrame:
     """Click ids stored more than once, with their distinct tools, whether all copies are
-    identical, and how many affiliate sales lines each would multiply."""
-    variants = clicks.groupBy(*clicks.columns).agg(F.count(F.lit(1)).alias("n"))
+    identical, and how many affiliate sales lines each would multiply.
+
+    Ids are counted first, so whole rows are only read and grouped for repeated ids.
+    """
+    repeated = clicks.groupBy("click_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("click_id")
+    variants = clicks.join(repeated, "click_id", "left_semi").groupBy(*clicks.columns).agg(F.count(F.lit(1)).alias("n"))
     per_click = (variants.groupBy("click_id")
                  .agg(F.sum("n").cast("bigint").alias("n_rows"),
                       F.count_distinct("tool_id").alias("n_tools"),
-                      (F.count(F.lit(1)) == 1).alias("exact_repeat"))
-                 .where(F.col("n_rows") > 1))
+                      (F.count(F.lit(1)) == 1).alias("exact_repeat")))
     sales = (txns.where((F.col("channel_id") == channel) & F.col("click_id").isNotNull())
              .groupBy("click_id").agg(F.count(F.lit(1)).alias("n_sales_lines")))
     return (per_click.join(sales, "click_id", "left")
@@ -336,25 +342,22 @@ def refresh_rebuild_diff(refresh: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Grain keys present on one side only, or whose measures differ, between two
     merged daily facts of the same dates (NULL keys match NULL).
 
-    Both sides are unique on the grain, so they are aligned by a union and one
-    aggregation that keeps each side's measures as a struct.
+    Both sides are unique on the grain and have no NULL measure, so they are aligned by a
+    union and one aggregation: a key differs if a side lacks it, or if a measure counted
+    positive on one side and negative on the other doesn't sum to 0.
     """
-    from tooltally.schemas import DAILY_MEASURES, GRAIN
     dec = "decimal(30,2)"
 
-    def side(df: DataFrame, tag: str) -> DataFrame:
+    def side(df: DataFrame, sign: int) -> DataFrame:
         total = (F.col("gmb_desktop") + F.col("gmb_mobile") + F.col("gmb_other")).cast(dec)
-        return df.select(*GRAIN, F.lit(tag).alias("_side"),
-                         F.struct(*[F.col(m) for m in DAILY_MEASURES]).alias("_m"), total.alias("_gmb"))
-
-    both = side(refresh, "refresh").unionByName(side(rebuilt, "rebuild"))
-    is_r = F.col("_side") == "refresh"
-    per_key = both.groupBy(*GRAIN).agg(
-        F.max(F.when(is_r, F.col("_m"))).alias("m_r"), F.max(F.when(~is_r, F.col("_m"))).alias("m_b"),
-        F.max(is_r).alias("in_refresh"), F.max(~is_r).alias("in_rebuild"),
-        F.sum(F.when(is_r, F.col("_gmb"))).alias("g_r"), F.sum(F.when(~is_r, F.col("_gmb"))).alias("g_b"))
-    zero = F.lit(0).cast(dec)
-    return (per_key.where(~(F.col("in_refresh") & F.col("in_rebuild")) | ~F.col("m_r").eqNullSafe(F.col("m_b")))
-            .select(*GRAIN, "in_refresh", "in_rebuild",
-                    F.coalesce("g_r", zero).cast(dec).alias("gmb_total_refresh"),
-                    F.coalesce("g_b", zero).cast(dec).alias("gmb_total_rebuild")))
+        return df.select(*GRAIN, F.lit(sign).alias("_side"), total.alias("_gmb"),
+                         *[(F.col(m) * sign).cast("decimal(30,2)" if is_money(m) else "bigint").alias(m) for m in DAILY_MEASURES])
+
+    in_r, in_b = F.col("_side") == 1, F.col("_side") == -1
+    per_key = side(refresh, 1).unionByName(side(rebuilt, -1)).groupBy(*GRAIN).agg(
+        (count_when(in_r) > 0).alias("in_refresh"), (count_when(in_b) > 0).alias("in_rebuild"),
+        sum_when(in_r, "_gmb").cast(dec).alias("gmb_total_refresh"), sum_when(in_b, "_gmb").cast(dec).alias("gmb_total_rebuild"),
+        *[F.sum(m).alias(m) for m in DAILY_MEASURES])
+    differs = reduce(lambda x, y: x | y, [F.col(m) != 0 for m in DAILY_MEASURES])
+    return (per_key.where(~(F.col("in_refresh") & F.col("in_rebuild")) | differs)
+            .select(*GRAIN, "in_refresh", "in_rebuild", "gmb_total_refresh", "gmb_total_rebuild"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,6 +119,19 @@ PUBLISHED_LAYOUT_3_DEVICE = (
 _OTHER_DEVICE = {"gmb_other", "igmb_other", "trx_other", "norb_other"}
 
 
+def layout_devices(columns: Sequence[str]) -> int | None:
+    """Devices of the published layout that has these columns; None for the plain daily table."""
+    if "gmb_24hr_desktop" not in columns:
+        return None
+    return 3 if "gmb_other_device" in columns else 2
+
+
+def plain_names(published: DataFrame) -> DataFrame:
+    """A table in the published layout under the daily table's own names, without its placeholders."""
+    names = {ours: stored for ours, stored in PUBLISHED_LAYOUT_3_DEVICE if ours and stored in published.columns}
+    return published.select(*DAILY_COLUMNS[:10], *[F.col(names[m]).alias(m) for m in DAILY_COLUMNS[10:] if m in names])
+
+
 def report_layout(daily: DataFrame, devices: int = 3) -> DataFrame:
     """The published daily layout: 37 columns for three devices, 33 for two.
 

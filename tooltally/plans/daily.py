@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tooltally.config import DEFAULT_LOOKBACK_DAYS, ReportWindow, window
-from tooltally.operators.consolidate import MERGED, consolidate, report_layout, tool_daily
+from tooltally.operators.consolidate import (
+    MERGED, consolidate, layout_devices, plain_names, report_layout, tool_daily,
+)
 from tooltally.operators.facts import (
     click_daily, click_lookup, conversion_daily, engagement_daily, impression_daily, spend_daily,
 )
 from tooltally.operators.checks import dates_needing_repair
 from tooltally.operators.weekly import tool_weekly
-from tooltally.schemas import DAILY_COLUMNS, GRAIN
+from tooltally.schemas import DAILY_COLUMNS, GRAIN, WEEKLY_MEASURES
 from tooltally.sources import sinks
 from tooltally.sources.tables import Sources
 
@@ -51,8 +53,15 @@ def build_report(src: Sources, win: ReportWindow, mode: str = MERGED, devices: i
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:
-    """A written daily table in published column order."""
-    return spark.table(table).select(*DAILY_COLUMNS)
+    """A written daily table under its own column names, whichever layout it is stored in."""
+    stored = spark.table(table)
+    return plain_names(stored) if layout_devices(stored.columns) else stored.select(*DAILY_COLUMNS)
+
+
+def _as_stored(batch: DataFrame, table: str) -> DataFrame:
+    """Daily rows in the layout that ``table`` is stored in."""
+    devices = layout_devices(batch.sparkSession.table(table).columns)
+    return report_layout(batch, devices) if devices else batch
 
 
 @dataclass(frozen=True)
@@ -62,33 +71,41 @@ class RunResult:
     emptied_dates: tuple[date, ...] = ()
 
 
-def refresh_daily(src: Sources, daily_table: str, win: ReportWindow) -> RunResult:
+def refresh_daily(src: Sources, daily_table: str, win: ReportWindow, weekly_table: str | None = None) -> RunResult:
     """Scheduled refresh: recompute the window and restate exactly its dates.
 
     New rows are written first (each window date with rows is replaced whole),
     then window dates that received no rows are removed; dates outside the
     window are untouched. Rerunning with the same window converges to the same
-    table, also after a run that stopped part way.
+    table, also after a run that stopped part way. The rows take the layout that the
+    table has. With ``weekly_table``, the retail weeks of the window follow.
     """
-    batch = build_daily(src, win)
+    batch = _as_stored(build_daily(src, win), daily_table)
     emptied = sinks.replace_range(batch, daily_table, win.start, win.end)
-    return RunResult(daily_table, None, tuple(emptied))
+    if weekly_table:
+        update_weekly(src, daily_table, weekly_table, win.dates())
+    return RunResult(daily_table, weekly_table, tuple(emptied))
 
 
 WRITE_MODES = ("replace_range", "replace_from_min", "replace_table", "create_table")
 
 
 def rebuild(src: Sources, daily_table: str, win: ReportWindow, write_mode: str = "replace_range",
-            weekly_table: str | None = None, attributed_only: bool = False) -> RunResult:
+            weekly_table: str | None = None, attributed_only: bool = False, devices: int | None = None) -> RunResult:
     """Backfill or rebuild the daily table for a window, then (optionally) rebuild the
     weekly table in full from the whole daily table read back after the write.
 
     ``write_mode``: ``replace_range`` restates the window's dates,
     ``replace_from_min`` deletes from the batch's first date on and appends,
     ``replace_table`` drops and recreates, ``create_table`` creates and fails if
-    the table exists.
+    the table exists. The last two store the published layout for two or three ``devices``,
+    or the plain table without it; the first two keep the layout that the table has.
     """
     batch = build_daily(src, win, attributed_only=attributed_only)
+    if write_mode in ("replace_range", "replace_from_min"):
+        batch = _as_stored(batch, daily_table)
+    elif devices:
+        batch = report_layout(batch, devices)
     emptied: Sequence[date] = ()
     if write_mode == "replace_range":
         emptied = sinks.replace_range(batch, daily_table, win.start, win.end)
@@ -121,15 +138,20 @@ def repair_late_dates(src: Sources, daily_table: str, published_before: date, lo
     if not dates:
         return RunResult(daily_table, None, ())
     win = window(dates[0], dates[-1], lookback_days)
-    batch = build_daily(src, win).where(F.col("cal_dt").isin(dates))
+    batch = _as_stored(build_daily(src, win), daily_table).where(F.col("cal_dt").isin(dates))
     emptied = sinks.replace_dates(batch, daily_table, dates)
     return RunResult(daily_table, None, tuple(emptied))
 
 
+def _weekly(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Weekly rows with the measures that the daily table stores."""
+    return tool_weekly(daily, calendar, [m for m in WEEKLY_MEASURES if m in daily.columns])
+
+
 def rebuild_weekly(src: Sources, daily_table: str, weekly_table: str) -> None:
     """Overwrite the weekly table in full from the whole daily table as stored."""
     spark = src.retail_calendar.sparkSession
-    weekly = tool_weekly(read_daily(spark, daily_table), src.retail_calendar)
+    weekly = _weekly(read_daily(spark, daily_table), src.retail_calendar)
     sinks.replace_table(weekly, weekly_table, partition_by=("week_end_dt",))
 
 
@@ -146,7 +168,7 @@ def update_weekly(src: Sources, daily_table: str, weekly_table: str, touched: Se
                      .select("week_end_dt").distinct())
     week_dates = cal.join(touched_weeks, "week_end_dt", "left_semi").select("cal_dt")
     daily = read_daily(spark, daily_table).join(week_dates, "cal_dt", "left_semi")
-    weekly = tool_weekly(daily, cal)
+    weekly = _weekly(daily, cal)
     weeks = [r[0] for r in touched_weeks.collect()]
     batch = weekly.persist()
     try:

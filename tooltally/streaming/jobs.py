@@ -8,9 +8,9 @@ idempotently, so a micro-batch replayed after a failure leaves the same result:
   aggregation; each micro-batch upserts the keys it changed into the target's
   date partitions (rewriting those dates from the target's other keys plus the
   new values, with lineage cut by a reliable checkpoint before the overwrite);
-* first-arrival de-duplication keeps one flag per id in the state store;
-* the quarantine split and the de-duplicated rows go to file sinks, whose commit
-  log makes them exactly-once;
+* first-arrival de-duplication keeps each id's earliest copy in the state store and
+  stores what a micro-batch changed under its id;
+* the quarantine split goes to file sinks, whose commit log makes them exactly-once;
 * sales credit keeps both inputs in tables overwritten per micro-batch id and
   recomputes the sale dates a micro-batch can change.
 """
@@ -19,13 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tooltally import config as C
 from tooltally.functions.columns import count_when, in_codes, sentinel_key, sum_when
@@ -35,8 +33,11 @@ from tooltally.sources import sinks
 
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
-                 files_per_batch: int | None = 1) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder``, oldest file first."""
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder``, oldest file first.
+
+    A micro-batch takes all files that are there, or at most ``files_per_batch``.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -111,14 +112,15 @@ def stream_aggregate_upsert(spark: SparkSession, landing: str, schema: T.StructT
                             aggregate: Callable[[DataFrame], DataFrame], table: str,
                             checkpoint: str, available_now: bool = True,
                             date_col: str | None = None, span: tuple | None = None,
-                            state_partitions: int | None = None) -> StreamingQuery:
+                            state_partitions: int | None = None,
+                            files_per_batch: int | None = None) -> StreamingQuery:
     """Maintain ``aggregate(stream)`` per grain key in ``table`` as rows land.
 
     The streaming aggregation runs in update mode: its state holds each key's
     running values, so late rows update earlier dates and nothing is dropped.
     ``span`` (with ``date_col``) keeps only events dated inside a closed range.
     """
-    stream = read_landing(spark, landing, schema)
+    stream = read_landing(spark, landing, schema, files_per_batch)
     if span is not None:
         stream = stream.where(F.col(date_col).between(F.lit(span[0]), F.lit(span[1])))
     agg = aggregate(stream)
@@ -132,17 +134,17 @@ def stream_aggregate_upsert(spark: SparkSession, landing: str, schema: T.StructT
 
 
 def click_daily_stream(spark, landing, table, checkpoint, available_now=True, span=None,
-                       state_partitions=None) -> StreamingQuery:
+                       state_partitions=None, files_per_batch=None) -> StreamingQuery:
     """Valid-click counts per day, programme, publisher and tool, upserted as clicks land."""
     return stream_aggregate_upsert(spark, landing, AD_CLICKS, click_counts, table, checkpoint, available_now,
-                                   "click_dt", span, state_partitions)
+                                   "click_dt", span, state_partitions, files_per_batch)
 
 
 def spend_daily_stream(spark, landing, table, checkpoint, available_now=True, span=None,
-                       state_partitions=None) -> StreamingQuery:
+                       state_partitions=None, files_per_batch=None) -> StreamingQuery:
     """Daily spend per programme, publisher and tool, upserted as earnings land."""
     return stream_aggregate_upsert(spark, landing, PUBLISHER_EARNINGS, spend_sums, table, checkpoint,
-                                   available_now, "earning_dt", span, state_partitions)
+                                   available_now, "earning_dt", span, state_partitions, files_per_batch)
 
 
 # Order that decides which copy of an impression id is kept: earliest load, then
@@ -151,42 +153,46 @@ FIRST_ARRIVAL_ORDER = ("load_ts", "impression_dt", "program_id", "publisher_id",
                        "traffic_source", "reason_code")
 
 
-def impression_first_arrivals(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                              available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
-    """Impressions with re-delivered ids removed, keeping each id's first arrival.
+def _earliest(impressions: DataFrame) -> DataFrame:
+    """The first copy of each impression id by ``FIRST_ARRIVAL_ORDER``."""
+    return impressions.groupBy("impression_id").agg(F.min(F.struct(*FIRST_ARRIVAL_ORDER)).alias("first")) \
+        .select("impression_id", "first.*").select(*IMPRESSIONS.fieldNames())
+
 
-    The state store remembers, per id, that it was seen; rows of one id that land
-    in the same micro-batch are ordered by ``FIRST_ARRIVAL_ORDER``. Rows without
-    an id pass unchanged. Output goes to a file sink (exactly-once).
+def impression_first_arrivals(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                              available_now: bool = True, state_partitions: int | None = None,
+                              files_per_batch: int | None = None) -> StreamingQuery:
+    """Impressions with re-delivered ids removed, keeping each id's earliest copy.
+
+    The state store holds the earliest copy of every id, whatever order the files land in. A
+    micro-batch adds the ids it touched to ``table`` under its batch id, so a replay leaves the same
+    rows and nothing stored is rewritten; ``first_arrivals`` reads the result. Rows without an id
+    pass unchanged.
     """
-    order = list(FIRST_ARRIVAL_ORDER)
+    stream = read_landing(spark, landing, IMPRESSIONS, files_per_batch)
+    out = _earliest(stream.where(F.col("impression_id").isNotNull())) \
+        .unionByName(stream.where(F.col("impression_id").isNull()))
+    _empty_table(spark, table, _with_batch_id(IMPRESSIONS), ("batch_id",))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _store_batch(batch, batch_id, table)
+
+    return _run(out.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now,
+                spark, state_partitions)
 
-    # A closure, so the function travels to the Python workers by value.
-    def keep_first(key, frames, state):
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        rows = rows.sort_values(order, na_position="first", kind="mergesort")
-        state.update((True,))
-        yield rows.head(1)
 
-    stream = read_landing(spark, landing, IMPRESSIONS)
-    with_id = stream.where(F.col("impression_id").isNotNull())
-    firsts = with_id.groupBy("impression_id").applyInPandasWithState(
-        keep_first, IMPRESSIONS, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    out = firsts.unionByName(stream.where(F.col("impression_id").isNull()))
-    writer = out.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _run(writer, checkpoint, available_now, spark, state_partitions)
+def first_arrivals(stored: DataFrame) -> DataFrame:
+    """One row per impression id from what ``impression_first_arrivals`` stored, and every row without an id."""
+    rows = stored.select(*IMPRESSIONS.fieldNames())
+    return _earliest(rows.where(F.col("impression_id").isNotNull())).unionByName(rows.where(F.col("impression_id").isNull()))
 
 
 def quarantine_late_rows(spark: SparkSession, landing: str, schema: T.StructType, date_col: str,
                          passed: str, quarantine: str, checkpoint: str, days: int = 3,
-                         available_now: bool = True) -> list[StreamingQuery]:
+                         available_now: bool = True, files_per_batch: int | None = None) -> list[StreamingQuery]:
     """Split a landing stream: rows loaded at or after 00:00 of their event date plus
     ``days`` go unchanged to ``quarantine``, the others to ``passed``."""
-    stream = read_landing(spark, landing, schema)
+    stream = read_landing(spark, landing, schema, files_per_batch)
     late = F.col("load_ts") >= F.date_add(F.col(date_col), days).cast("timestamp_ntz")
     queries = []
     for name, part, path in (("passed", stream.where(~late), passed), ("late", stream.where(late), quarantine)):
@@ -234,7 +240,7 @@ def _with_batch_id(schema: T.StructType) -> T.StructType:
 
 def conversion_attribution_stream(spark: SparkSession, lines_landing: str, clicks_landing: str,
                                   lines_table: str, clicks_table: str, target: str, checkpoint: str,
-                                  available_now: bool = True) -> StreamingQuery:
+                                  available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Credit sales to tools as sales lines and clicks land, in either order.
 
     Both landings feed one streaming query (a union of the two streams), so one
@@ -247,9 +253,9 @@ def conversion_attribution_stream(spark: SparkSession, lines_landing: str, click
     """
     line_t = T.StructType(TXN_LINES.fields)
     click_t = T.StructType(AD_CLICKS.fields)
-    lines = read_landing(spark, lines_landing, TXN_LINES).select(
+    lines = read_landing(spark, lines_landing, TXN_LINES, files_per_batch).select(
         F.struct(*TXN_LINES.fieldNames()).alias("line"), F.lit(None).cast(click_t).alias("click"))
-    clicks = read_landing(spark, clicks_landing, AD_CLICKS).select(
+    clicks = read_landing(spark, clicks_landing, AD_CLICKS, files_per_batch).select(
         F.lit(None).cast(line_t).alias("line"), F.struct(*AD_CLICKS.fieldNames()).alias("click"))
     _empty_table(spark, lines_table, _with_batch_id(TXN_LINES), ("txn_dt", "batch_id"))
     _empty_table(spark, clicks_table, _with_batch_id(AD_CLICKS), ("click_dt", "batch_id"))
