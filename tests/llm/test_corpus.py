@@ -84,6 +84,25 @@ def test_repeated_sentences(spark):
     assert got == {0: rows[0][1], 1: "Other words. The end.", 2: rows[2][1], 3: rows[3][1], 4: "", 5: ""}
 
 
+def test_repeated_passages_that_begin_and_end_inside_sentences(spark):
+    # Made-up words; each passage has one or two whole short sentences, or none.
+    rows, passages = [], []
+    for k in range(60):
+        passage = [f"w{k}x{n}" for n in range(50)]
+        for n in ((), (22,), (20, 29))[k % 3]:
+            passage[n] += "."
+        passages.append(passage)
+        for copy in (0, 1):
+            own = [f"o{copy}y{k}z{n}" for n in range(40)]
+            rows.append((100 * copy + k, " ".join([*own[:20], *passage, *own[20:]])))
+    got = {r.doc_id: r.text.split() for r in sentences.remove_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, passage in enumerate(passages):
+        assert got[k] == rows[2 * k][1].split()
+        rest = got[100 + k]
+        assert [w for w in rest if w[0] == "o"] == [w for w in rows[2 * k + 1][1].split() if w[0] == "o"]
+        assert not set(passage[8:-8]) & set(rest)
+
+
 def test_contamination(spark, texts):
     item = _text(30).split()
     edited = " ".join(["other", *item[1:]])
