@@ -60,8 +60,24 @@ def test_similar_documents(spark, texts, words, percent):
     assert got[None].component_id is None
 
 
-@pytest.mark.parametrize("length", [20, 100])
-def test_remove_repeats(spark, texts, length):
+@pytest.mark.parametrize("length, at_once", [(20, 16_000), (100, 16_000), (20, 3), (100, 3)])
+def test_remove_repeats(spark, texts, length, at_once, monkeypatch):
+    compare = repeats._compare
+
+    def bounded(shape):
+        inner = compare(shape)
+
+        def run(batches):
+            batches = list(batches)
+            cores = {}
+            for key in (k for b in batches for k in b.column(0).to_pylist()):
+                cores[key] = cores.get(key, 0) + 1
+            assert max(cores.values(), default=0) <= at_once, "one merge holds too many surroundings"
+            yield from inner(iter(batches))
+        return run
+
+    monkeypatch.setattr(repeats, "_compare", bounded)
+    monkeypatch.setattr(repeats, "BUCKET_ROWS", at_once)
     got = {r.doc_id: r for r in repeats.remove_repeats(_frame(spark, texts), length).collect()}
     seen = set()
     for k, t in enumerate(texts):

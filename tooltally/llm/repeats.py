@@ -7,6 +7,9 @@ stands at the anchor. Each shard of them gets its own Burrows-Wheeler transform;
 are merged by refining the order in which they interleave, one symbol a step, without sorting
 the suffixes again. The places where a step first tells neighbours apart are their common
 prefixes, so the intervals left undivided at full depth are the repeated strings.
+
+An anchor that stands in very many different surroundings, such as a standing line, would make one
+merge too large: its strings are dealt out by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -153,6 +156,27 @@ def _halves(shape: Shape):
     return run
 
 
+def _strings(shape: Shape):
+    """One row for each string around the given anchors: its hash and place."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                sums = byte_sums(np.frombuffer(text.as_buffer(), dtype=np.uint8))
+                at, low, high = (places.values.field(k).to_numpy().astype(np.int64) for k in ("at", "low", "high"))
+                count = high - low + 1
+                start = np.repeat(at - high - np.cumsum(count) + count, count) + np.arange(count.sum())
+                yield _batch("string id start", mix(range_hash(sums, start, start + shape.length)).view(np.int64),
+                             np.full(len(start), doc, dtype=np.int64), start)
+    return run
+
+
+def _later_strings(strings: DataFrame, length: int) -> DataFrame:
+    """The stretches of strings that also start earlier; no task holds the copies of a string."""
+    place = F.struct("id", "start")
+    first = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("string", "first")
+    return strings.join(first, "string").where(place > F.col("first")).select("id", "start", (F.col("start") + length).alias("end"))
+
+
 def transform(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The Burrows-Wheeler transform of a shard: symbols before its sorted rotations, and the rotations."""
     count, width = strings.shape
@@ -279,12 +303,23 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     anchors = rows.mapInArrow(_anchors(shape), "anchor long, around long, id long, at int")
     found = scratch.save(deal_by(anchors, ["anchor"], ["around", "id", "at"]).mapInArrow(
         _sift(shape), "anchor long, id long, at int, low int, high int, compare boolean"), "found")
-    compare = scratch.save(found.where("compare").groupBy("id").agg(F.collect_list(F.struct("at", "low", "high")).alias("places")), "compare")
-    buckets = compare.agg(F.sum(F.size("places"))).first()[0] or 0
-    halves = join_ids(rows.where(F.octet_length("text") >= length), compare, "id").select("id", F.col("text").cast("binary"), "places") \
-        .mapInArrow(_halves(shape), "key long, id long, at int, fewest int, most int, around binary") \
-        .withColumn("bucket", F.pmod("key", F.lit(1 + 2 * buckets // BUCKET_ROWS)))
+    # anchors with more surroundings than one merge may hold are compared string by string
+    common = scratch.save(found.where("compare").groupBy("anchor").count().where(F.col("count") > BUCKET_ROWS)
+                          .select("anchor", F.lit(True).alias("common")), "common")
+    places = F.collect_list(F.when(F.col("common").isNull(), F.struct("at", "low", "high"))).alias("places")
+    many = F.collect_list(F.when(F.col("common"), F.struct("at", "low", "high"))).alias("many")
+    compare = scratch.save(join_ids(found.where("compare"), common, "anchor", "left").groupBy("id").agg(places, many), "compare")
+    buckets, strings = compare.agg(F.sum(F.size("places")), F.sum(F.size("many"))).first()
+
+    def around(column: str) -> DataFrame:
+        wanted = compare.where(F.size(column) > 0).select("id", column)
+        return join_ids(rows.where(F.octet_length("text") >= length), wanted, "id").select("id", F.col("text").cast("binary"), column)
+
+    halves = around("places").mapInArrow(_halves(shape), "key long, id long, at int, fewest int, most int, around binary") \
+        .withColumn("bucket", F.pmod("key", F.lit(1 + 2 * (buckets or 0) // BUCKET_ROWS)))
     partial = deal_by(halves, ["bucket"]).mapInArrow(_compare(shape), "id long, start long, end long")
+    if strings:
+        partial = partial.union(_later_strings(around("many").mapInArrow(_strings(shape), "string long, id long, start long"), length))
     whole = found.where("not compare").select("id", (F.col("at") - F.col("high")).cast("long"), (F.col("at") - F.col("low") + length).cast("long"))
     spans = partial.union(whole).groupBy(F.col("id").alias("__id")).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     kept = [F.col(c) for c in keep or [id_col]]
