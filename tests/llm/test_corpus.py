@@ -129,6 +129,16 @@ def test_contamination(spark, texts):
     assert {r.start for r in found} == {9}
 
 
+def test_contamination_finds_items_with_other_last_words(spark):
+    # Made-up words; 41 of 51 word runs are common, just over 0.8.
+    items = [[f"q{k}x{n}" for n in range(50)] for k in range(80)]
+    docs = [" ".join(["before", *w[:45], *(f"r{k}x{n}" for n in range(9))]) for k, w in enumerate(items)]
+    known = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_contamination(_frame(spark, docs), known).collect()
+    assert {(r.doc_id, r.item_id, r.start, r.n_words) for r in found} == {(k, k, 1, 50) for k in range(80)}
+    assert all(r.similarity == 41 / 51 for r in found)
+
+
 def test_packing_plan():
     for _ in range(30):
         capacity = pick.randint(5, 60)

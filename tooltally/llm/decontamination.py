@@ -1,13 +1,13 @@
-"""Find benchmark items inside documents, by SimHash fingerprints of windows as long as the items.
+"""Find benchmark items inside documents by the word runs that they share.
 
-A window can only be similar to an item if they share a run of words, so windows are laid where
-such a run puts the item. Their fingerprints are joined with the items' on blocks of bits: one
-block more than fingerprints may differ in, so every pair within the radius shares a block. The
-weighted similarity of their word runs then decides.
+A window as similar to an item as asked holds a certain share of its word runs, so it also holds
+one of any few of them: the document is searched for the few that are rarest among the items.
+Where one is found, every window that holds enough runs of the item is compared with it exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -16,82 +16,78 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tooltally.llm.words import mix, shingles, texts, word_hashes
+from tooltally.llm.words import shingles, texts, word_hashes
 
-#: Bits in which the fingerprints of a window and an item may differ.
-RADIUS = 11
 #: Items compared in one pass over the documents; more take more passes.
 ITEMS_AT_ONCE = 100_000
 
 
-def fingerprint(words: np.ndarray) -> int:
-    """64-bit SimHash of words; each occurrence has a vote, so weights are counts."""
-    bits = (words[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)
-    ones = bits.sum(axis=0)
-    return int(np.packbits(2 * ones > len(words), bitorder="little").view(np.uint64)[0].view(np.int64)) if len(words) else 0
-
-
-def weighted_runs(words: np.ndarray, size: int) -> list[int]:
-    """Word runs as a set in which repeats count: the n-th occurrence of a run is its own member."""
-    seen: Counter = Counter()
-    out = []
-    for h in shingles(words, size).tolist():
-        seen[h] += 1
-        out.append(h if seen[h] == 1 else hash((h, seen[h])))
-    return np.array([x & 0xFFFFFFFFFFFFFFFF for x in out], dtype=np.uint64).view(np.int64).tolist()
-
-
-def blocks(fingerprint_col: str, radius: int = RADIUS):
-    """(number, bits) of each of ``radius`` + 1 blocks of a 64-bit fingerprint."""
-    cuts = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.explode(F.array(*[
-        F.struct(F.lit(k).alias("number"), F.shiftrightunsigned(fingerprint_col, a).bitwiseAND(F.lit((1 << b - a) - 1)).alias("bits"))
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]))
-
-
-def _windows(items: list[np.ndarray], size: int):
-    """One row per window: where an item would lie, judged by a run of words that it shares."""
-    by_length: dict[int, list[tuple[np.ndarray, np.ndarray, int]]] = {}
-    for words in items:
+def _seeds(items: list[np.ndarray], size: int, similarity: float) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By length of run: sorted runs to search for, their items, and a filter on the runs' first bits."""
+    every, times = np.unique(np.concatenate([shingles(w, size) for w in items]) if items else np.empty(0, np.uint64), return_counts=True)
+    by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for k, words in enumerate(items):
         runs = shingles(words, size)
-        by_length.setdefault(min(size, len(words)), []).append((runs, np.arange(len(runs)), len(words)))
+        # a similar window lacks at most so many of the runs
+        lacking = len(runs) - max(1, math.ceil(similarity * len(runs) - 1e-9))
+        rarest = np.unique(runs[np.argsort(times[np.searchsorted(every, runs)], kind="stable")[: lacking + 1]])
+        by_length.setdefault(min(size, len(words)), []).append((rarest, np.full(len(rarest), k)))
     seeds = {}
     for length, found in by_length.items():
-        runs, at = np.concatenate([r for r, _, _ in found]), np.concatenate([p for _, p, _ in found])
-        whole = np.repeat([n for _, _, n in found], [len(r) for r, _, _ in found])
+        runs, item = (np.concatenate(c) for c in zip(*found))
         order = np.argsort(runs, kind="stable")
         marks = np.zeros(1 << 20, dtype=bool)
         marks[runs >> np.uint64(44)] = True
-        seeds[length] = runs[order], at[order], whole[order], marks
+        seeds[length] = runs[order], item[order], marks
+    return seeds
+
+
+def best_window(here: np.ndarray, item: np.ndarray, similarity: float) -> tuple[float, int] | None:
+    """Similarity and start of the window of ``here`` most similar to ``item``, both given as word runs.
+
+    Of equally similar windows, the one with most runs in their places counts, then the first.
+    """
+    width = min(len(here), len(item))
+    held = np.concatenate(([0], np.cumsum(np.isin(here, item))))
+    enough = similarity * (width + len(item)) / (1 + similarity)
+    wanted, best = Counter(item.tolist()), (0.0, 0, 0)
+    for start in np.flatnonzero(held[width:] - held[:-width] >= enough - 1e-9).tolist():
+        window = here[start: start + width]
+        common = (Counter(window.tolist()) & wanted).total()
+        best = max(best, (common / (width + len(item) - common), int((window == item[:width]).sum()), -start))
+    return (best[0], -best[2]) if best[0] >= similarity else None
+
+
+def _windows(items: list[np.ndarray], size: int, similarity: float):
+    """One row per text and item that it holds, with the best window."""
+    seeds = _seeds(items, size, similarity)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row, data, offsets in texts(batch.column(1)):
                 words, _, _, first = word_hashes(data, offsets)
-                for length, (runs, at, whole, marks) in seeds.items():
+                for length, (runs, item, marks) in seeds.items():
                     here = shingles(words, length) if len(words) >= length else words[:0]
                     maybe = np.flatnonzero(marks[here >> np.uint64(44)])
                     low, high = (np.searchsorted(runs, here[maybe], side=s) for s in ("left", "right"))
-                    times = high - low
-                    place = np.repeat(maybe, times)
-                    seed = np.repeat(low, times) + np.arange(len(place)) - np.repeat(np.cumsum(times) - times, times)
-                    doc = np.searchsorted(first, place, side="right") - 1
-                    fits = place + length <= first[doc + 1]
-                    doc, start, n = doc[fits], (place - at[seed])[fits], whole[seed][fits]
-                    start = np.maximum(np.minimum(start, first[doc + 1] - n), first[doc])
-                    for d, a, n in np.unique(np.stack([doc, start, n], axis=1), axis=0).tolist():
-                        found = words[a: min(a + n, first[d + 1])]
-                        rows.append((row + d, a - int(first[d]), len(found), fingerprint(found), weighted_runs(found, size)))
+                    doc = np.searchsorted(first, maybe, side="right") - 1
+                    fits = (high > low) & (maybe + length <= first[doc + 1])
+                    # a run counts once in each text
+                    places = np.unique(np.stack([doc[fits], low[fits], high[fits]], axis=1), axis=0)
+                    for d, k in sorted({(d, k) for d, a, b in places.tolist() for k in item[a:b].tolist()}):
+                        best = best_window(here[first[d]: first[d + 1] - length + 1], shingles(items[k], size), similarity)
+                        if best:
+                            rows.append((row + d, k, best[1], min(len(items[k]), int(first[d + 1] - first[d])), best[0]))
             owner, *columns = zip(*rows) if rows else [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, kinds))],
-                names=["id", "start", "n_words", "print", "runs"])
+                names=["id", "number", "start", "n_words", "similarity"])
     return run
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float = 0.8, radius: int = RADIUS,
+def find_contamination(docs: DataFrame, items: DataFrame, words: int = 5, similarity: float = 0.8,
                        id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """One row per document and item that it holds: ids, ``start`` and ``n_words`` of the best window, ``similarity``.
 
@@ -107,16 +103,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, words: int = 5, simila
 
     def search(held: list[tuple]) -> DataFrame:
         known = [(i, w) for i, t in held for _, data, offsets in texts(pa.array([t], pa.string())) if len(w := word_hashes(data, offsets)[0])]
-        benchmark = spark.createDataFrame([(i, fingerprint(w), weighted_runs(w, words)) for i, w in known],
-                                          f"item {item_kind}, item_print long, item_runs array<long>")
+        benchmark = spark.createDataFrame([(k, i) for k, (i, _) in enumerate(known)], f"number long, item {item_kind}")
         windows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-            _windows([w for _, w in known], words), f"id {kind}, start long, n_words long, print long, runs array<long>")
-        near = windows.withColumn("block", blocks("print", radius)) \
-            .join(benchmark.withColumn("block", blocks("item_print", radius)), "block") \
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-        common = F.size(F.array_intersect("runs", "item_runs"))
-        return near.withColumn("similarity", common / (F.size("runs") + F.size("item_runs") - common)) \
-            .where(F.col("similarity") >= similarity) \
+            _windows([w for _, w in known], words, similarity), f"id {kind}, number long, start long, n_words long, similarity double")
+        return windows.join(F.broadcast(benchmark), "number") \
             .groupBy("id", "item").agg(F.max(F.struct("similarity", -F.col("start"), "n_words")).alias("best"))
 
     for row in items.select(item_col, F.col(text_col).cast("string")).toLocalIterator():
