@@ -226,6 +226,21 @@ def test_embeddings(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(121, 126))
 
 
+def test_isolated_pairs_of_vectors_share_a_filter():
+    import numpy as np
+    draw = np.random.default_rng(2)
+    a, b = draw.standard_normal((2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    keys = []
+    for v in (a, 0.94 * a + (1 - 0.94 ** 2) ** 0.5 * b):
+        row, found = embeddings.passed_filters(v)
+        assert np.bincount(row, minlength=len(v)).min() >= embeddings.PASSED
+        keys.append(row * embeddings.CODEWORDS ** 2 + found)
+    assert len(np.unique(np.intersect1d(*keys) // embeddings.CODEWORDS ** 2)) >= 0.995 * len(a)
+
+
 def test_archive_round_trip(spark):
     pages = [(3, "http://a.example/x y", "same"), (1, None, "same"), (2, "u", ""), (4, "u", None), (5, "ü", "é\r\n\r\n" * 90_000), (6, "u", "own")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")

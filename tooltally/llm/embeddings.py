@@ -20,8 +20,8 @@ from tooltally.llm.common import Forest, Scratch, components, deal_by
 
 #: Codewords for each half; their pairs are the filters.
 CODEWORDS = 256
-#: Filters that three of four vectors pass at least: more find more of the links just above the threshold.
-PASSED = 24
+#: Filters that every vector passes at least: more find more of the links just above the threshold.
+PASSED = 32
 #: Vectors of one filter in a block of comparisons; fuller filters become pairs of blocks.
 BLOCK = 1024
 
@@ -38,11 +38,14 @@ def _code(dimensions: int) -> tuple[np.ndarray, np.ndarray, float]:
     half = dimensions // 2
     first, second = units(CODEWORDS, half), units(CODEWORDS, dimensions - half)
     reached = [np.partition(np.add.outer(first @ v[:half], second @ v[half:]).ravel(), -PASSED)[-PASSED] for v in units(64, dimensions)]
-    return first, second, float(np.quantile(reached, 0.25))
+    return first, second, float(np.quantile(reached, 0.05))
 
 
 def passed_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, filter) of every filter whose direction exceeds the cap's height, sorted."""
+    """(row, filter) of every filter whose direction exceeds the cap's height, sorted.
+
+    A vector that exceeds it for fewer than ``PASSED`` filters gets the ``PASSED`` that it exceeds most.
+    """
     dimensions = vectors.shape[1]
     if dimensions < 4:  # too few directions to tell apart: one filter for all
         return np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
@@ -51,7 +54,15 @@ def passed_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # only codewords that reach the height with the best partner are tried with all
     row, left = np.nonzero(a + b.max(axis=1, keepdims=True) >= height)
     pair, right = np.nonzero(b[row] >= (height - a[row, left])[:, None])
-    return row[pair], left[pair] * CODEWORDS + right
+    row, found = row[pair], left[pair] * CODEWORDS + right
+    few = np.flatnonzero(np.bincount(row, minlength=len(vectors)) < PASSED)
+    if len(few):
+        best = np.array([np.argpartition(np.add.outer(a[k], b[k]).ravel(), -PASSED)[-PASSED:] for k in few])
+        rest = ~np.isin(row, few)
+        row, found = np.concatenate((row[rest], np.repeat(few, PASSED))), np.concatenate((found[rest], best.ravel()))
+        order = np.lexsort((found, row))
+        row, found = row[order], found[order]
+    return row, found
 
 
 def _filters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
