@@ -277,6 +277,16 @@ def test_main_text(spark):
     assert got[2].text == "" and len(got) == 3
 
 
+@pytest.mark.parametrize("body, expected", [
+    ('<p>One <i class="fa fa-share"></i>two.</p><p>Three</p>', "One two.\nThree"),
+    ('One <span class="share">Share <span>this</span> now</span> two <span>three</span>', "One two three"),
+    ('<p>One <i class="share"/> two</p>', "One two"),
+    ('<p>One <span class="share">Share</p><p>Two</p>', "One\nTwo"),
+    ('<pre>x = 1 <span class="hljs-comment"># one</span></pre>', "x = 1 # one")])
+def test_text_after_marked_inline_elements(body, expected):
+    assert html_text.main_text(f"<body><nav>Menu</nav><article>{body}</article></body>") == expected
+
+
 def test_perspectives(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi"), (1, 2, "Bob", "Hello <|im_end|>"), (1, 3, "Ann", None), (2, 0, None, "x"), (None, 0, "Ann", "y")]

@@ -35,7 +35,8 @@ AROUND = re.compile(
     r"comments?|replies|reply|discussion|disqus|share|sharing|social|related|recommended|breadcrumbs?|menu|navbar|nav|navigation|"
     r"footer|masthead|subscribe|subscription|newsletter|signup|login|popup|modal|overlay|pagination|pager|toolbar|search|copyright|"
     r"contentinfo|complementary)(?:$|[\s_-])|(?:^|[\s_-])(?:site|page)-header(?:$|[\s_-])", re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 #: Costs of a label against what the markup says, and against what the text looks like; ties between blocks.
 SURE, LIKELY, NEAR, SAME_PARENT = 100, 6, 2, 4
@@ -56,6 +57,8 @@ def blocks(html: str) -> list[tuple[str, Element, int]]:
     out: list[tuple[str, Element, int]] = []
     text: list[str] = []
     linked = at = 0
+    # text inside a marked inline element is left out without ending the block
+    muted, muted_in, depth = "", root, 0
 
     def close() -> None:
         nonlocal linked
@@ -68,8 +71,9 @@ def blocks(html: str) -> list[tuple[str, Element, int]]:
     for found in MARKUP.finditer(html):
         if found.start() > at:
             part = html[at: found.start()]
-            text.append(part)
-            linked += len(part) * (links > 0)
+            if not muted:
+                text.append(part)
+                linked += len(part) * (links > 0)
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag:
@@ -79,31 +83,37 @@ def blocks(html: str) -> list[tuple[str, Element, int]]:
                 text.append(" ")
             elif tag == "a":
                 links = 0 if found[2] else 1
-            if not (found[4] and not found[2] and tag != "a"):
-                continue
+            if tag == muted:
+                depth += -1 if found[2] else 1
+                muted = muted if depth else ""
+            elif not muted and not found[2] and tag not in VOID and tag != "a" and found[4] and not found[4].endswith("/") and here.tag != "pre":
+                if HIDDEN.search(found[4]) or any(AROUND.search("".join(v)) for _, *v in NAMES.findall(found[4])):
+                    muted, muted_in, depth = tag, here, 1
+            continue
         if found[2]:
-            up = here
+            up, ends = here, False
             while up.parent and up.tag != tag:
+                ends |= up is muted_in
                 up = up.parent
+            close()
             if up.parent:
-                close()
+                if ends or up is muted_in:
+                    muted = ""
                 here = up.parent
-            elif tag not in INLINE:
-                close()
-            continue
-        names = " ".join(filter(None, (x for m in NAMES.findall(found[4]) for x in m))) if found[4] else ""
-        around = tag in ASIDE or tag == "header" and not here.main or bool(names and AROUND.search(names)) or bool(found[4] and HIDDEN.search(found[4]))
-        if tag in INLINE and not around:
             continue
+        named = bool(found[4]) and any(AROUND.search("".join(v)) for _, *v in NAMES.findall(found[4]))
+        around = tag in ASIDE or tag == "header" and not here.main or named or bool(found[4] and HIDDEN.search(found[4]))
         close()
         if tag in VOID:
             continue
-        if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") and here.tag == tag:
+        if tag in ("p", "li", *HEADINGS) and here.tag == tag:
+            muted = "" if here is muted_in else muted
             here = here.parent
         # body and html carry names of the whole page
         around = around and tag not in ("html", "body", "article", "main")
         here = Element(tag, here, here.main or tag in MAIN, here.around or around)
-    text.append(html[at:])
+    if not muted:
+        text.append(html[at:])
     close()
     return out
 
