@@ -287,6 +287,13 @@ def test_text_after_marked_inline_elements(body, expected):
     assert html_text.main_text(f"<body><nav>Menu</nav><article>{body}</article></body>") == expected
 
 
+def test_names_inside_the_article_do_not_outweigh_its_text():
+    long = "This part of the article is long enough to be running text, whatever its name says."
+    kept = f'<section id="discussion"><h2>Discussion</h2><p>{long}</p><p>Short.</p></section><h2 id="related-work">Related work</h2><p>More.</p>'
+    left_out = f'<div class="related"><a href="x">Other page</a></div><div class="share">Share</div><section class="comments"><p>{long}</p></section>'
+    assert html_text.main_text(f"<article><p>First.</p>{kept}{left_out}</article>") == f"First.\nDiscussion\n{long}\nShort.\nRelated work\nMore."
+
+
 def test_perspectives(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi"), (1, 2, "Bob", "Hello <|im_end|>"), (1, 3, "Ann", None), (2, 0, None, "x"), (None, 0, "Ann", "y")]

@@ -35,6 +35,8 @@ AROUND = re.compile(
     r"comments?|replies|reply|discussion|disqus|share|sharing|social|related|recommended|breadcrumbs?|menu|navbar|nav|navigation|"
     r"footer|masthead|subscribe|subscription|newsletter|signup|login|popup|modal|overlay|pagination|pager|toolbar|search|copyright|"
     r"contentinfo|complementary)(?:$|[\s_-])|(?:^|[\s_-])(?:site|page)-header(?:$|[\s_-])", re.I)
+#: Those among them, in class or role, that name what others than the author write.
+OTHERS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|comments?|replies|reply|disqus)(?:$|[\s_-])", re.I)
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
@@ -48,6 +50,13 @@ class Element:
     parent: Element | None
     main: bool
     around: bool
+    #: The nearest element whose name alone speaks against it, and whether that one holds running text.
+    doubt: Element | None = None
+    prose: bool = False
+
+
+def is_prose(text: str, linked: int) -> bool:
+    return text.count(" ") >= 11 and 2 * linked <= len(text)
 
 
 def blocks(html: str) -> list[tuple[str, Element, int]]:
@@ -101,8 +110,13 @@ def blocks(html: str) -> list[tuple[str, Element, int]]:
                     muted = ""
                 here = up.parent
             continue
-        named = bool(found[4]) and any(AROUND.search("".join(v)) for _, *v in NAMES.findall(found[4]))
-        around = tag in ASIDE or tag == "header" and not here.main or named or bool(found[4] and HIDDEN.search(found[4]))
+        names = [(kind.lower(), "".join(v)) for kind, *v in NAMES.findall(found[4])] if found[4] else []
+        if here.main and tag in HEADINGS:  # made from the heading's words
+            names = [(kind, name) for kind, name in names if kind != "id"]
+        named = any(AROUND.search(name) for _, name in names)
+        # inside the main text a name may as well be the subject
+        doubtful = named and here.main and not any(kind != "id" and OTHERS.search(name) for kind, name in names)
+        around = tag in ASIDE or tag == "header" and not here.main or named and not doubtful or bool(found[4] and HIDDEN.search(found[4]))
         close()
         if tag in VOID:
             continue
@@ -111,16 +125,23 @@ def blocks(html: str) -> list[tuple[str, Element, int]]:
             here = here.parent
         # body and html carry names of the whole page
         around = around and tag not in ("html", "body", "article", "main")
-        here = Element(tag, here, here.main or tag in MAIN, here.around or around)
+        here = Element(tag, here, here.main or tag in MAIN, here.around or around, here.doubt)
+        if doubtful and tag not in MAIN:
+            here.doubt = here
     if not muted:
         text.append(html[at:])
     close()
+    for whole, element, chars in out:
+        if is_prose(whole, chars):
+            while element:
+                element.prose = True
+                element = element.parent
     return out
 
 
 def costs(text: str, element: Element, linked: int, has_main: bool) -> tuple[int, int]:
     """What it costs to call a block boilerplate, and to call it content."""
-    if element.around:
+    if element.around or element.doubt and not element.doubt.prose:
         return 0, SURE
     if has_main:
         return (SURE, 0) if element.main else (0, SURE)
