@@ -25,10 +25,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_scores(docs, model, keep=docs.columns).where("score >= 0.3").select(*docs.columns)
 
 
+def row_key():
+    """Tells rows apart that have no id or share one; rows equal in id and text are one."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = similar_documents(docs).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies; rows without an id come last."""
+    keyed = docs.withColumn("__row", row_key())
+    groups = similar_documents(keyed, id_col="__row").select("__row", "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    kept = keyed.select("doc_id", "__row").join(groups, "__row").groupBy("component_id").agg(F.min_by("__row", place).alias("__row"))
+    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +51,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
-    leaks = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("__row", row_key())
+    leaks = find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="__row").select("__row").distinct()
+    return keyed.join(leaks, "__row", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
