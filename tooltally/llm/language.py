@@ -66,9 +66,13 @@ def letters(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 if not done:
                     yield np.full(len(found), row), found
                     held = found[len(found) - max(SIZES) + 1:]
-            rows.append(np.full(len(found), row))
-            codes.append(found)
-        yield np.concatenate(rows), np.concatenate(codes)
+            if b - a > SLICE_BYTES:
+                yield np.full(len(found), row), found
+            else:
+                rows.append(np.full(len(found), row))
+                codes.append(found)
+        if rows:
+            yield np.concatenate(rows), np.concatenate(codes)
 
 
 def grams(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
