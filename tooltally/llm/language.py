@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tooltally.llm.common import Scratch
 from tooltally.llm.words import SLICE_BYTES, mix, texts
 
 #: Lengths of the n-grams; a blank marks where words begin and end.
@@ -181,9 +182,10 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                    "language int, lang string, share double")
     draw = F.pmod(F.xxhash64(F.lit("language"), F.coalesce(F.col("id").cast("string"), F.lit(""))), F.lit(1 << 30)) / (1 << 30)
     sample = known.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("language", "text")
-    counts = sample.mapInArrow(_count, "language int, gram long, times long").groupBy("language", "gram").agg(F.sum("times").alias("times"))
-    share = F.col("times") / F.sum("times").over(Window.partitionBy("language"))
-    rated = counts.withColumn("share", share)
+    counts = Scratch(spark, "languages").save(sample.mapInArrow(_count, "language int, gram long, times long")
+                                              .groupBy("language", "gram").agg(F.sum("times").alias("times")), "counts")
+    totals = F.broadcast(counts.groupBy("language").agg(F.sum("times").alias("total")))  # one row for each language
+    rated = counts.join(totals, "language").withColumn("share", F.col("times") / F.col("total"))
     typical = rated.withColumn("most", F.max("share").over(Window.partitionBy("gram"))) \
         .where((F.col("share") >= TYPICAL) & (F.col("share") >= COMPARED * F.col("most"))).select("gram", "language").toArrow()
     return LanguageModel.build(languages, typical.column(0).to_numpy().view(np.uint64), typical.column(1).to_numpy().astype(np.int64))
