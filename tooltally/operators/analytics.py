@@ -182,3 +182,30 @@ def publisher_tool_components(clicks: DataFrame, start: date, end: date) -> Data
     return (labels.join(pub_nodes, "label").join(tool_nodes, "label")
             .select("publisher_id", F.col("label").alias("component_id"),
                     F.col("n_publishers").cast("bigint"), F.col("n_tools").cast("bigint")))
+
+
+def tool_publisher_retention(clicks: DataFrame, start: date, end: date) -> DataFrame:
+    """Publishers that each tool gains, keeps, wins back and loses, per calendar month.
+
+    A publisher uses a tool in a month with a valid click. The months of each pair are the bits of one
+    number, from which all five counts follow, so the clicks are read and shuffled once. ``n_active``
+    splits into ``n_new`` (never before), ``n_retained`` (also the month before) and ``n_returning``;
+    ``n_lost`` used it the month before but not now. At most 63 months can be asked for.
+    """
+    months = (end.year - start.year) * 12 + end.month - start.month + 1
+    if months > 63:
+        raise ValueError("at most 63 months")
+    one = F.lit(1).cast("bigint")
+    month = (F.year("click_dt") - start.year) * 12 + F.month("click_dt") - start.month
+    pairs = clicks.where(F.col("click_dt").between(F.lit(start), F.lit(end)) & (F.col("reason_code") == C.VALID_REASON_CODE)
+                         & F.col("publisher_id").isNotNull() & F.col("tool_id").isNotNull()) \
+        .groupBy("tool_id", "publisher_id").agg(F.bit_or(F.call_function("shiftleft", one, month)).alias("used"))
+    m = F.col("m")
+    now = F.getbit("used", m) == 1
+    last = (m > 0) & (F.getbit("used", F.greatest(m - 1, F.lit(0))) == 1)
+    earlier = F.col("used").bitwiseAND(F.call_function("shiftleft", one, m) - 1) != 0
+    return pairs.withColumn("m", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).where(now | last) \
+        .groupBy(F.add_months(F.lit(start.replace(day=1)), m).alias("month"), "tool_id").agg(
+            F.count_if(now).alias("n_active"), F.count_if(now & ~earlier).alias("n_new"),
+            F.count_if(now & last).alias("n_retained"), F.count_if(now & earlier & ~last).alias("n_returning"),
+            F.count_if(last & ~now).alias("n_lost"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tooltally import config as C
 from tooltally.config import ReportWindow
-from tooltally.functions.columns import count_when, in_codes, sum_when
+from tooltally.functions.columns import count_when, in_codes, safe_ratio, sum_when
 from tooltally.operators.facts import affiliate_lines
 from tooltally.schemas import DAILY_MEASURES, EVENT_DATE, GRAIN, is_money
 
@@ -262,6 +262,51 @@ def dates_needing_repair(facts: dict[str, DataFrame], published_before: date,
     return _union_all(parts)
 
 
+def stale_dates(facts: dict[str, DataFrame], published: ReportWindow, loaded_from: date) -> DataFrame:
+    """Dates of a published window that rows loaded from ``loaded_from`` 00:00 on change.
+
+    ``n_late_rows`` counts late rows of all fact tables with that event date.
+    ``n_recredited_lines`` counts the date's sales lines that were published before, and whose
+    click id a late click of the lookup range has: they may now belong to another tool. The
+    search starts from the late clicks, which are few, and repeats count each.
+    """
+    cutoff = F.lit(loaded_from).cast("timestamp_ntz")
+    zero = F.lit(0).cast("bigint")
+    parts = []
+    for name, df in facts.items():
+        d = F.col(EVENT_DATE[name])
+        parts.append(df.where(d.between(F.lit(published.start), F.lit(published.end)) & (F.col("load_ts") >= cutoff))
+                     .groupBy(d.alias("cal_dt")).agg(F.count("*").alias("n_late_rows"), zero.alias("n_recredited_lines")))
+    in_lookup = F.col("click_dt").between(F.lit(published.click_start), F.lit(published.click_end))
+    late_clicks = facts["ad_clicks"].where(in_lookup & (F.col("load_ts") >= cutoff)).select("click_id").distinct()
+    lines = affiliate_lines(facts["txn_lines"], published.start, published.end).where(
+        (F.col("load_ts") < cutoff) & F.col("click_id").isNotNull())
+    parts.append(lines.join(late_clicks, "click_id", "left_semi").groupBy(F.col("txn_dt").alias("cal_dt"))
+                 .agg(zero.alias("n_late_rows"), F.count("*").alias("n_recredited_lines")))
+    return _union_all(parts).groupBy("cal_dt").agg(F.sum("n_late_rows").alias("n_late_rows"),
+                                                   F.sum("n_recredited_lines").alias("n_recredited_lines"))
+
+
+def table_file_sizes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and bytes of every file that the tables are stored in, files without rows included.
+
+    ``skew_factor`` is 100 less the mean file size in percent of the largest, per table: 0 when all
+    files are equally large. Sizes and names come from the files' metadata; no column is read.
+    """
+    parts = []
+    for name, df in tables.items():
+        path = F.col("_metadata.file_path").alias("path")
+        files = df.sparkSession.read.format("binaryFile").load(df.inputFiles()).select(
+            path, F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_size").alias("n_bytes"))
+        rows = df.select(path).groupBy("path").agg(F.count("*").alias("n_rows"))
+        parts.append(files.join(rows, "path", "left").select(
+            F.lit(name).alias("source_table"), "file_name", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_bytes"))
+    files = _union_all(parts)
+    share = safe_ratio(F.avg("n_bytes"), F.max("n_bytes"))
+    skew = files.groupBy("source_table").agg((100 - 100 * F.coalesce(share, F.lit(1.0))).alias("skew_factor"))
+    return files.join(F.broadcast(skew), "source_table")  # one row per table
+
+
 # Rules a fact row must meet for the daily jobs: tool ids are digit strings,
 # stored click dates match the click time, sales lines do not carry the sentinel
 # publisher, and earnings rows have an amount.

@@ -7,6 +7,8 @@ on the stored date columns so they reach the Parquet scan and prune partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,14 @@ def _between(c: str, start, end) -> Column:
     return F.col(c).between(F.lit(start), F.lit(end))
 
 
-def _traffic_daily(df: DataFrame, date_col: str, start, end, mobile_name: str,
-                   all_name: str, all_expr: Column) -> DataFrame:
+def traffic_daily(df: DataFrame, date_col: str, start, end, mobile_name: str,
+                  all_name: str, all_expr: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Valid rows per grain, and per value of the columns ``by``: mobile ones and ``all_expr``."""
     return (df.where(_between(date_col, start, end) & (F.col("reason_code") == C.VALID_REASON_CODE))
             .groupBy(F.col(date_col).alias("cal_dt"),
                      sentinel_key("program_id", C.SENTINEL_ID),
                      sentinel_key("publisher_id", C.SENTINEL_ID),
-                     "tool_id")
+                     "tool_id", *by)
             .agg(count_when(in_codes("traffic_source", C.TRAFFIC_MOBILE_SOURCES)).alias(mobile_name),
                  all_expr.alias(all_name)))
 
@@ -35,16 +38,16 @@ def impression_daily(impressions: DataFrame, win: ReportWindow) -> DataFrame:
     """Valid impressions per grain: ``impr_mobile`` counts mobile rows, ``impr_all``
     counts non-NULL impression ids; groups with no id are dropped. NULL programme
     and publisher become the sentinel; a NULL tool is a group of its own."""
-    daily = _traffic_daily(impressions, "impression_dt", win.engagement_from, win.end,
-                           "impr_mobile", "impr_all", F.count("impression_id"))
+    daily = traffic_daily(impressions, "impression_dt", win.engagement_from, win.end,
+                          "impr_mobile", "impr_all", F.count("impression_id"))
     return daily.where(F.col("impr_all") > 0)
 
 
 def click_daily(clicks: DataFrame, win: ReportWindow) -> DataFrame:
     """Valid clicks per grain on the stored click date: ``click_mobile`` and ``click_all``
     (every row, repeats included)."""
-    return _traffic_daily(clicks, "click_dt", win.engagement_from, win.end,
-                          "click_mobile", "click_all", F.count(F.lit(1)))
+    return traffic_daily(clicks, "click_dt", win.engagement_from, win.end,
+                         "click_mobile", "click_all", F.count(F.lit(1)))
 
 
 def engagement_daily(impr: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -124,8 +127,9 @@ def _device_bucket(device: str = "device_type") -> Column:
             .when(d.isNotNull(), F.lit(3)))
 
 
-def conversion_measures_from_lines(credited: DataFrame) -> DataFrame:
-    """The twelve sales measures per grain from credited lines (tool already set).
+def conversion_measures_from_lines(credited: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The twelve sales measures per grain from credited lines (tool already set),
+    and per value of the columns ``by``.
 
     Per device bucket (desktop 1, mobile 2-3, other non-NULL): gmb over lines
     with dup_flag 0, igmb over all lines, trx the distinct (txn_id, item_id)
@@ -136,10 +140,10 @@ def conversion_measures_from_lines(credited: DataFrame) -> DataFrame:
     """
     dup0 = F.col("dup_flag") == 0
     norb = in_codes("buyer_type", C.NEW_BUYER_TYPES)
-    pair_keys = [*GRAIN, "bucket", "txn_id", "item_id"]
+    pair_keys = [*GRAIN, *by, "bucket", "txn_id", "item_id"]
     per_pair = (credited.select(F.col("txn_dt").alias("cal_dt"), "program_id", "publisher_id",
                                 "tool_id", _device_bucket().alias("bucket"), "txn_id", "item_id",
-                                "dup_flag", "buyer_type", "gmb", "igmb")
+                                "dup_flag", "buyer_type", "gmb", "igmb", *by)
                 .groupBy(*pair_keys)
                 .agg(sum_when(dup0, "gmb").alias("gmb"),
                      sum_when(None, "igmb").alias("igmb"),
@@ -152,7 +156,7 @@ def conversion_measures_from_lines(credited: DataFrame) -> DataFrame:
                  sum_when(in_b, "igmb").cast("decimal(28,2)").alias(f"igmb_{dev}"),
                  count_when(in_b & is_pair).alias(f"trx_{dev}"),
                  sum_when(in_b, "norb").cast("bigint").alias(f"norb_{dev}")]
-    return per_pair.groupBy(*GRAIN).agg(*aggs).select(*GRAIN, *CONVERSION_MEASURES)
+    return per_pair.groupBy(*GRAIN, *by).agg(*aggs).select(*GRAIN, *by, *CONVERSION_MEASURES)
 
 
 def conversion_daily(txns: DataFrame, lookup: DataFrame, win: ReportWindow,
@@ -184,12 +188,12 @@ def incremental_norb(txns: DataFrame, lookup: DataFrame, win: ReportWindow,
                  .cast("decimal(19,4)").alias("inorb")))
 
 
-def spend_daily(earnings: DataFrame, win: ReportWindow) -> DataFrame:
-    """Publisher earnings per grain: mobile (non-zero source), desktop (source 0) and
-    all rows; NULL keys stay NULL groups and tool ids compare exactly."""
+def spend_daily(earnings: DataFrame, win: ReportWindow, by: Sequence[str] = ()) -> DataFrame:
+    """Publisher earnings per grain, and per value of the columns ``by``: mobile (non-zero
+    source), desktop (source 0) and all rows; NULL keys stay NULL groups and tool ids compare exactly."""
     src = F.col("traffic_source")
     return (earnings.where(_between("earning_dt", win.start, win.end))
-            .groupBy(F.col("earning_dt").alias("cal_dt"), "program_id", "publisher_id", "tool_id")
+            .groupBy(F.col("earning_dt").alias("cal_dt"), "program_id", "publisher_id", "tool_id", *by)
             .agg(sum_when(src.isNotNull() & (src != C.SPEND_DESKTOP_SOURCE), "amount")
                  .cast("decimal(28,2)").alias("spend_mobile"),
                  sum_when(src == C.SPEND_DESKTOP_SOURCE, "amount").cast("decimal(28,2)").alias("spend_desktop"),

@@ -9,7 +9,7 @@ execution re-plans at each shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from tooltally.operators.consolidate import (
 from tooltally.operators.facts import (
     click_daily, click_lookup, conversion_daily, engagement_daily, impression_daily, spend_daily,
 )
-from tooltally.operators.checks import dates_needing_repair
+from tooltally.operators.checks import dates_needing_repair, stale_dates
 from tooltally.operators.weekly import tool_weekly
 from tooltally.schemas import DAILY_COLUMNS, GRAIN, WEEKLY_MEASURES
 from tooltally.sources import sinks
@@ -64,6 +64,10 @@ def _as_stored(batch: DataFrame, table: str) -> DataFrame:
     return report_layout(batch, devices) if devices else batch
 
 
+#: Buckets of a newly created click history: about the tasks that should read it at once.
+CLICK_BUCKETS = 64
+
+
 @dataclass(frozen=True)
 class RunResult:
     daily_table: str
@@ -71,22 +75,37 @@ class RunResult:
     emptied_dates: tuple[date, ...] = ()
 
 
-def refresh_daily(src: Sources, daily_table: str, win: ReportWindow, weekly_table: str | None = None) -> RunResult:
+def refresh_daily(src: Sources, daily_table: str, win: ReportWindow, weekly_table: str | None = None,
+                  mode: str = MERGED) -> RunResult:
     """Scheduled refresh: recompute the window and restate exactly its dates.
 
     New rows are written first (each window date with rows is replaced whole),
     then window dates that received no rows are removed; dates outside the
     window are untouched. Rerunning with the same window converges to the same
     table, also after a run that stopped part way. The rows take the layout that the
-    table has. With ``weekly_table``, the retail weeks of the window follow.
+    table has; ``mode`` says whether spend may stand on rows of its own, as in the published
+    table. With ``weekly_table``, the retail weeks of the window follow.
     """
-    batch = _as_stored(build_daily(src, win), daily_table)
+    batch = _as_stored(build_daily(src, win, mode), daily_table)
     emptied = sinks.replace_range(batch, daily_table, win.start, win.end)
     if weekly_table:
         update_weekly(src, daily_table, weekly_table, win.dates())
     return RunResult(daily_table, weekly_table, tuple(emptied))
 
 
+def refresh_from_click_store(src: Sources, click_table: str, daily_table: str, win: ReportWindow,
+                             buckets: int = CLICK_BUCKETS) -> RunResult:
+    """``refresh_daily`` with clicks read from a stored history instead of the source.
+
+    The history is a table bucketed by click id to which each run appends the clicks it lacks,
+    so crediting a window's sales reads a year of clicks without shuffling them. ``buckets``
+    counts when the table is created. A rerun changes neither table.
+    """
+    sinks.append_missing(src.ad_clicks, click_table, ["click_id"], buckets)
+    stored = src.ad_clicks.sparkSession.table(click_table)
+    return refresh_daily(src.replace(ad_clicks=stored), daily_table, win)
+
+
 WRITE_MODES = ("replace_range", "replace_from_min", "replace_table", "create_table")
 
 
@@ -143,6 +162,25 @@ def repair_late_dates(src: Sources, daily_table: str, published_before: date, lo
     return RunResult(daily_table, None, tuple(emptied))
 
 
+def repair_stale_dates(src: Sources, daily_table: str, published: ReportWindow, loaded_from: date) -> DataFrame:
+    """Restate exactly the dates of ``published`` that rows loaded from ``loaded_from`` 00:00 on made stale.
+
+    Late clicks also change dates on which sales were made earlier: those are found from the
+    clicks' side (``stale_dates``). The restated dates keep the published window's range of clicks,
+    so the table then equals a rebuild; every other date is left as it is. Returns the restated
+    dates with what made them stale, one row each.
+    """
+    spark = src.ad_clicks.sparkSession
+    found = stale_dates(src.facts(), published, loaded_from)
+    rows = sorted(found.collect())  # one row per date of the window at most
+    dates = [r.cal_dt for r in rows]
+    if dates:
+        win = replace(published, start=dates[0], end=dates[-1])
+        batch = _as_stored(build_daily(src, win), daily_table).where(F.col("cal_dt").isin(dates))
+        sinks.replace_dates(batch, daily_table, dates)
+    return spark.createDataFrame(rows, found.schema)
+
+
 def _weekly(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weekly rows with the measures that the daily table stores."""
     return tool_weekly(daily, calendar, [m for m in WEEKLY_MEASURES if m in daily.columns])

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tooltally.operators import analytics, checks, facts, weekly
+from tooltally.operators import analytics, checks, facts, inflation, weekly
 from tooltally.operators.consolidate import MERGED, SPLIT, report_layout, tool_daily
 from tooltally.plans import runs
 from tooltally.plans.daily import build_daily, daily_fact, read_daily, rebuild
+from tooltally.plans.versions import daily_versions
 from tooltally.schemas import DAILY_MEASURES, WEEKLY_KEYS, WEEKLY_MEASURES
 from tooltally.session import scratch_database
 from tooltally.sources import sinks
@@ -306,6 +307,17 @@ def skew_profile(spark: SparkSession, base: str) -> DataFrame:
     return checks.skew_profile(sources(spark, base).impressions, "publisher_id", 64)
 
 
+def table_file_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and bytes of each stored file of the four fact tables, with a skew factor per table."""
+    return checks.table_file_sizes(sources(spark, base).facts())
+
+
+def published_sales_inflation(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date sales value per day and programme before and after each kind of repeated row."""
+    s = sources(spark, base)
+    return inflation.published_sales_inflation(s.txn_lines, s.ad_clicks, s.business_models, runs.YEAR_TO_DATE)
+
+
 def click_id_fanout(spark: SparkSession, base: str) -> DataFrame:
     """Click ids stored more than once and the sales lines each would multiply."""
     s = sources(spark, base)
@@ -404,6 +416,16 @@ def publisher_tool_components(spark: SparkSession, base: str) -> DataFrame:
                                                runs.YEAR_START, runs.YEAR_END)
 
 
+def tool_publisher_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Publishers that each tool gains, keeps, wins back and loses per month of the whole span."""
+    return analytics.tool_publisher_retention(sources(spark, base).ad_clicks, runs.SPAN_START, runs.SPAN_END)
+
+
+def daily_table_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each daily row that half a year of daily refreshes published."""
+    return daily_versions(sources(spark, base), runs.YEAR_START, runs.RUN_DATE)
+
+
 # --- jobs that write -------------------------------------------------------------
 
 def daily_tool_full_rebuild(spark: SparkSession, base: str) -> DataFrame:

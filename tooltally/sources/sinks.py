@@ -225,3 +225,40 @@ def bucketed_write(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.mode(mode).saveAsTable(table)
+
+
+def _stored_buckets(spark: SparkSession, table: str) -> int:
+    found = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
+    return int(found["data_type"])
+
+
+def append_missing(df: DataFrame, table: str, keys: Sequence[str], buckets: int, loaded_col: str = "load_ts") -> None:
+    """Append to a bucketed table the rows of ``df`` that it doesn't hold yet, repeats included.
+
+    Afterwards the table holds every row as often as ``df`` does; what it held before stays in
+    its files. ``df`` must only ever gain rows. Row counts per load day, which read one column,
+    tell the days that gained some; only these are compared, as whole rows. So a rerun appends
+    nothing, and one that stopped part way appends the rest. The first call creates the table
+    with ``buckets`` buckets; later calls keep its number. Every call adds at most one file for
+    each bucket and ``MAX_RECORDS_PER_FILE`` rows.
+    """
+    spark = df.sparkSession
+    new = df
+    if spark.catalog.tableExists(table):
+        buckets = _stored_buckets(spark, table)
+        stored = spark.table(table).select(*df.columns)
+        day = F.to_date(loaded_col)
+        counts = df.groupBy(day.alias("day")).agg(F.count("*").alias("n")).unionByName(
+            stored.groupBy(day.alias("day")).agg((-F.count("*")).alias("n")))
+        # One row per day that gained rows: bounded by the length of the history.
+        grown = [r.day for r in counts.groupBy("day").agg(F.sum("n").alias("n")).where("n > 0").collect()]
+        if not grown:
+            return
+        wanted = day.isin([d for d in grown if d is not None])
+        if None in grown:
+            wanted = wanted | day.isNull()
+        else:  # the range reaches the scans
+            wanted = wanted & (F.col(loaded_col) >= F.lit(min(grown)).cast("timestamp_ntz"))
+        new = df.where(wanted).exceptAll(stored.where(wanted))
+    new.repartition(buckets, *keys).write.format("parquet").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE) \
+        .bucketBy(buckets, *keys).sortBy(*keys).mode("append").saveAsTable(table)
