@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,24 @@ def join_ids(left: DataFrame, ids: DataFrame, on: str | list[str], how: str = "i
     return left.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids.hint("merge"), on, how)
 
 
+def lean(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` for ``mapInArrow``, giving memory back to the system when its partition is done.
+
+    Python workers live on between tasks, several for each core; without this, each keeps the most
+    that any of its tasks needed.
+    """
+    def wrapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+            if trim:
+                trim(0)
+    return wrapped
+
+
 def key_runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The rows of each key as one table, from batches sorted by ``keys``.
 
@@ -132,7 +152,7 @@ def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     steps until nothing changes; their number grows with the logarithm of the longest path.
     """
     edges = edges.toDF("a", "b").where("a <> b")
-    current = scratch.save(edges.mapInArrow(_forest, "a long, b long"), f"{name}-0")
+    current = scratch.save(edges.mapInArrow(lean(_forest), "a long, b long"), f"{name}-0")
     step, before = 0, None
     while True:
         both = current.union(current.select("b", "a"))

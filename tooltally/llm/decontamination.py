@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tooltally.llm.common import lean
 from tooltally.llm.words import shingles, texts, word_hashes
 
 #: Items compared in one pass over the documents; more take more passes.
@@ -103,9 +104,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, words: int = 5, simila
 
     def search(held: list[tuple]) -> DataFrame:
         known = [(i, w) for i, t in held for _, data, offsets in texts(pa.array([t], pa.string())) if len(w := word_hashes(data, offsets)[0])]
-        benchmark = spark.createDataFrame([(k, i) for k, (i, _) in enumerate(known)], f"number long, item {item_kind}")
+        # from Arrow: a list of rows would start another set of Python workers
+        numbers = pa.table({"number": pa.array(range(len(known)), pa.int64()), "item": pa.array([i for i, _ in known])})
+        benchmark = spark.createDataFrame(numbers).withColumn("item", F.col("item").cast(item_kind))
         windows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-            _windows([w for _, w in known], words, similarity), f"id {kind}, number long, start long, n_words long, similarity double")
+            lean(_windows([w for _, w in known], words, similarity)), f"id {kind}, number long, start long, n_words long, similarity double")
         return windows.join(F.broadcast(benchmark), "number") \
             .groupBy("id", "item").agg(F.max(F.struct("similarity", -F.col("start"), "n_words")).alias("best"))
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tooltally.llm.common import Scratch
+from tooltally.llm.common import Scratch, lean
 from tooltally.llm.words import SLICE_BYTES, mix, texts
 
 #: Lengths of the n-grams; a blank marks where words begin and end.
@@ -182,7 +182,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                    "language int, lang string, share double")
     draw = F.pmod(F.xxhash64(F.lit("language"), F.coalesce(F.col("id").cast("string"), F.lit(""))), F.lit(1 << 30)) / (1 << 30)
     sample = known.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("language", "text")
-    counts = Scratch(spark, "languages").save(sample.mapInArrow(_count, "language int, gram long, times long")
+    counts = Scratch(spark, "languages").save(sample.mapInArrow(lean(_count), "language int, gram long, times long")
                                               .groupBy("language", "gram").agg(F.sum("times").alias("times")), "counts")
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("times").alias("total")))  # one row for each language
     rated = counts.join(totals, "language").withColumn("share", F.col("times") / F.col("total"))
@@ -208,7 +208,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(lang, pa.string()), pa.array(score, pa.float64())],
                                              names=[*names, "lang_pred", "score"])
 
-    return rows.mapInArrow(run, f"{fields}, lang_pred string, score double")
+    return rows.mapInArrow(lean(run), f"{fields}, lang_pred string, score double")
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tooltally.llm.common import Scratch, components, deal_by, join_ids, key_runs, spanning_labels
+from tooltally.llm.common import Scratch, components, deal_by, join_ids, key_runs, lean, spanning_labels
 from tooltally.llm.words import mix, shingle_sets
 
 #: Documents in a block of one comparison; larger candidate groups become pairs of blocks.
@@ -119,7 +119,7 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _candidates(single: DataFrame, scratch: Scratch) -> DataFrame:
     """Edges that connect all documents which may be similar, from their ids and ``cuts``."""
     parts = single.select("id", F.inline("cuts")).select(F.explode("fragments").alias("fragment"), "id")
-    shared = scratch.save(deal_by(parts, ["fragment"]).mapInArrow(_shared, "fragment long, id long"), "shared")
+    shared = scratch.save(deal_by(parts, ["fragment"]).mapInArrow(lean(_shared), "fragment long, id long"), "shared")
     shared = shared.withColumn("odd", F.col("fragment").bitwiseAND(F.lit(1).cast("long")))
     needed = single.select("id", F.inline(F.transform("cuts", lambda c: F.struct(c.odd.alias("odd"), c.spare.alias("spare")))))
     enough = scratch.save(shared.groupBy("id", "odd").count().join(needed, ["id", "odd"]).where("count > spare")
@@ -186,7 +186,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     scratch = Scratch(docs.sparkSession, "ngram-join")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = scratch.save(docs.mapInArrow(
-        _profiles(words, percent), "id long, n long, size_class long, h1 long, h2 long, "
+        lean(_profiles(words, percent)), "id long, n long, size_class long, h1 long, h2 long, "
         "cuts array<struct<odd: long, spare: int, fragments: array<long>>>"), "profiles")
     key = ["n", "h1", "h2"]
     first = scratch.save(rows.where("n > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("first")), "first")
@@ -201,12 +201,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     members = scratch.save(places.join(sized, ["root", "target"]).groupBy("id").agg(
         F.collect_set(F.struct("root", "target", "blocks")).alias("groups")), "members")
     sets = join_ids(docs, members, "id").select("id", "text", "groups").mapInArrow(
-        _sets(words), "id long, groups array<struct<root: long, target: long, blocks: long>>, grams binary")
+        lean(_sets(words)), "id long, groups array<struct<root: long, target: long, blocks: long>>, grams binary")
     dealt = sets.where("octet_length(grams) > 0").select("id", "grams", F.inline("groups")) \
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
         .select("root", "target", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "grams")
-    links = deal_by(dealt, ["root", "target", "i", "j"]).mapInArrow(_links(percent), "a long, b long")
+    # written first, so that no task runs two Python workers at once
+    links = scratch.save(deal_by(dealt, ["root", "target", "i", "j"]).mapInArrow(lean(_links(percent)), "a long, b long"), "similar")
     same_id = rows.where("n > 0").join(first, key).where("id <> first").select("id", "first")
     linked = components(links.union(same_id), scratch, "links")
     linked = linked.groupBy(F.col("node").alias("id")).agg(F.min("root").alias("root"))

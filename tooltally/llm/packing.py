@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tooltally.llm.common import Scratch
+from tooltally.llm.common import Scratch, lean
 
 #: Words, and parts of words, whose ids a task remembers; beyond it, it starts afresh.
 REMEMBERED_WORDS, REMEMBERED_PARTS = 200_000, 500_000
@@ -257,7 +257,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
         content = f.read()
     kind = docs.schema[id_col].dataType.simpleString()
     pieces = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        _pieces(content, capacity, end_id, with_ids),
+        lean(_pieces(content, capacity, end_id, with_ids)),
         f"id {kind}, piece int, start long, length long, ids_crc32 long, task long, rank long, ids binary")
     pieces = scratch.save(pieces, "pieces")
     # pieces of a length are numbered through: those of earlier tasks come before
@@ -268,7 +268,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
         "id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids, (F.col("before") + F.col("rank")).alias("number"))
     ids = "ids binary, " * with_ids
     return numbered.mapInArrow(
-        _dealer(plan_sequences(counts, capacity)),
+        lean(_dealer(plan_sequences(counts, capacity))),
         f"id {kind}, piece int, start long, length long, ids_crc32 long, {ids}sequence_id long, offset long"
     ).withColumnRenamed("id", id_col)
 

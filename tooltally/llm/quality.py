@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tooltally.llm.common import lean
+
 #: Labelled texts of each class from which a dictionary is trained, at most; as many again
 #: of both classes fit the curve. Each sampled text gives one stretch of SAMPLE_CHARS.
 SAMPLE_TEXTS = 1600
@@ -133,7 +135,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, text_col: str = "text",
     keep = keep or ["doc_id"]
     rows = docs.select(*[F.col(c) for c in keep], F.col(text_col).alias("__text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(_scorer(model), f"{fields}, score double")
+    return rows.mapInArrow(lean(_scorer(model)), f"{fields}, score double")
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tooltally.llm.common import Scratch, deal_by, join_ids, key_runs
+from tooltally.llm.common import Scratch, deal_by, join_ids, key_runs, lean
 from tooltally.llm.words import byte_sums, mix, powers, range_hash, texts
 from tooltally.llm.words import _BASE_INVERSE
 
@@ -300,9 +300,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     shape, scratch = Shape(length), Scratch(docs.sparkSession, "repeats")
     place = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))
     rows = docs.select(place.alias("id"), F.col(text_col).cast("string").alias("text"))
-    anchors = rows.mapInArrow(_anchors(shape), "anchor long, around long, id long, at int")
+    anchors = rows.mapInArrow(lean(_anchors(shape)), "anchor long, around long, id long, at int")
     found = scratch.save(deal_by(anchors, ["anchor"], ["around", "id", "at"]).mapInArrow(
-        _sift(shape), "anchor long, id long, at int, low int, high int, compare boolean"), "found")
+        lean(_sift(shape)), "anchor long, id long, at int, low int, high int, compare boolean"), "found")
     # anchors with more surroundings than one merge may hold are compared string by string
     common = scratch.save(found.where("compare").groupBy("anchor").count().where(F.col("count") > BUCKET_ROWS)
                           .select("anchor", F.lit(True).alias("common")), "common")
@@ -315,17 +315,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         wanted = compare.where(F.size(column) > 0).select("id", column)
         return join_ids(rows.where(F.octet_length("text") >= length), wanted, "id").select("id", F.col("text").cast("binary"), column)
 
-    halves = around("places").mapInArrow(_halves(shape), "key long, id long, at int, fewest int, most int, around binary") \
+    halves = around("places").mapInArrow(lean(_halves(shape)), "key long, id long, at int, fewest int, most int, around binary") \
         .withColumn("bucket", F.pmod("key", F.lit(1 + 2 * (buckets or 0) // BUCKET_ROWS)))
-    partial = deal_by(halves, ["bucket"]).mapInArrow(_compare(shape), "id long, start long, end long")
+    partial = deal_by(halves, ["bucket"]).mapInArrow(lean(_compare(shape)), "id long, start long, end long")
     if strings:
-        partial = partial.union(_later_strings(around("many").mapInArrow(_strings(shape), "string long, id long, start long"), length))
+        partial = partial.union(_later_strings(around("many").mapInArrow(lean(_strings(shape)), "string long, id long, start long"), length))
     whole = found.where("not compare").select("id", (F.col("at") - F.col("high")).cast("long"), (F.col("at") - F.col("low") + length).cast("long"))
     spans = partial.union(whole).groupBy(F.col("id").alias("__id")).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     kept = [F.col(c) for c in keep or [id_col]]
     joined = docs.withColumn("__id", place).join(spans, "__id", "left").select(*kept, F.col(text_col).cast("string").cast("binary").alias("__text"), "__spans")
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in joined.schema.fields[:-2])
-    return joined.mapInArrow(_cut, f"{fields}n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.mapInArrow(lean(_cut), f"{fields}n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passages(spark, sf_dir: str) -> DataFrame:
