@@ -126,7 +126,9 @@ def _candidates(single: DataFrame, scratch: Scratch) -> DataFrame:
                           .select("id", "odd").distinct(), "enough")
     matched = scratch.save(join_ids(shared, enough, ["id", "odd"]).select("fragment", "id"), "matched")
     least = matched.groupBy("fragment").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    return matched.join(least, "fragment").select("id", "least").where("id <> least").distinct()
+    # a document ties the first documents of its fragments to the smallest of them; near copies do so alike
+    tied = matched.join(least, "fragment").groupBy("id").agg(F.min("least").alias("first"), F.collect_set("least").alias("others"))
+    return tied.select(F.explode(F.array_union("others", F.array("id"))).alias("id"), "first").where("id <> first").distinct()
 
 
 def _sets(words: int):
