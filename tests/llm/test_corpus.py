@@ -224,6 +224,8 @@ def test_embeddings(spark):
     assert len(got) == len(rows) and total and 0.95 * total <= sum(got[i].n_links for i in links) <= total
     assert all(got[i].n_links <= len(links[i]) for i in links) and 0 in (got[120].component_id, got[0].component_id)
     assert all(got[i].n_links == 0 and got[i].kept for i in range(121, 126))
+    whole = embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), exhaustive=True)
+    assert {r.vec_id: r.n_links for r in whole.collect() if r.vec_id in links} == {i: len(x) for i, x in links.items()}
 
 
 def test_isolated_pairs_of_vectors_share_a_filter():

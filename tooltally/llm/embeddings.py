@@ -3,7 +3,8 @@
 Filters are directions; a vector passes those it points along closely enough. They form a product
 code: each direction joins one random codeword for either half of the vector, so the list of
 filters that a vector passes is decoded from few codeword products. Similar vectors pass common
-filters; vectors that share one are compared exactly.
+filters. Filters with the same first codeword are joined in one place, so a vector travels once for
+each of these codewords, not for each filter; vectors that meet are compared exactly.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tooltally.llm.common import Forest, Scratch, components, deal_by
+from tooltally.llm.common import Forest, Scratch, components, deal_by, key_runs, lean, spanning_labels
 
 #: Codewords for each half; their pairs are the filters.
 CODEWORDS = 256
 #: Filters that every vector passes at least: more find more of the links just above the threshold.
 PASSED = 32
-#: Vectors of one filter in a block of comparisons; fuller filters become pairs of blocks.
+#: Vectors of one codeword in a block of comparisons; fuller ones become pairs of blocks.
 BLOCK = 1024
 
 
@@ -65,107 +66,80 @@ def passed_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, found
 
 
-def _filters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = batch.column(1).to_pylist()
-        by_size: dict[int, list[int]] = {}
-        for k, v in enumerate(values):
-            by_size.setdefault(len(v), []).append(k)
-        for size, rows in by_size.items():
-            for at in range(0, len(rows), 2048):
-                mine = np.array(rows[at: at + 2048])
-                vectors = np.array([values[k] for k in mine], dtype=np.float64).reshape(len(mine), size)
-                scale = np.abs(vectors).max(axis=1, keepdims=True)
-                vectors /= scale
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                row, found = passed_filters(vectors)
-                cuts = np.searchsorted(row, np.arange(len(mine) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(mine)), pa.array([v.tobytes() for v in vectors], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(found.astype(np.int32)))], names=["id", "unit", "filters"])
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Tables of whole groups from batches sorted by ``keys``, with the number of each row's group.
-
-    A table holds one value of the first key only.
-    """
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        if not table.num_rows:
-            continue
-        cut = _last_group(table, keys)
-        held = table.slice(cut)
-        for part in _by_value(table.slice(0, cut), keys[0]):
-            yield part, _numbers(part, keys)
-    if held is not None and held.num_rows:
-        yield held, _numbers(held, keys)
-
-
-def _by_value(table: pa.Table, key: str) -> Iterator[pa.Table]:
-    """Runs of equal ``key``."""
-    if table.num_rows:
-        ends = np.flatnonzero(np.diff(_numbers(table, [key]))) + 1
-        for a, b in zip([0, *ends], [*ends, table.num_rows]):
-            yield table.slice(a, b - a)
-
-
-def _numbers(table: pa.Table, keys: list[str]) -> np.ndarray:
-    new = np.zeros(table.num_rows, dtype=bool)
-    for k in keys:
-        c = table.column(k).to_numpy()
-        new[1:] |= c[1:] != c[:-1]
-    return np.cumsum(new)
-
-
-def _last_group(table: pa.Table, keys: list[str]) -> int:
-    numbers = _numbers(table, keys)
-    return int(np.searchsorted(numbers, numbers[-1]))
-
-
-def _first_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest value that each pair of rows shares; rows are sorted and filled up with a large value."""
-    i, j = np.zeros(len(a), dtype=np.int64), np.zeros(len(a), dtype=np.int64)
-    rows = np.arange(len(a))
-    while len(rows):
-        x, y = a[rows, i[rows]], b[rows, j[rows]]
-        i[rows[x < y]] += 1
-        j[rows[y < x]] += 1
-        rows = rows[x != y]
-    return a[np.arange(len(a)), i]
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _bits(rows: np.ndarray, numbers: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` rows, the set of its numbers below ``CODEWORDS`` as 64-bit words."""
+    out = np.zeros((count, -(-CODEWORDS // 64)), dtype=np.uint64)
+    np.bitwise_or.at(out, (rows, numbers >> 6), np.uint64(1) << (numbers & 63).astype(np.uint64))
+    return out
+
+
+def _filters(exhaustive: bool):
+    """Each vector with the first codewords of the filters that it passes."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(1).to_pylist()
+            by_size: dict[int, list[int]] = {}
+            for k, v in enumerate(values):
+                by_size.setdefault(len(v), []).append(k)
+            for size, rows in by_size.items():
+                for at in range(0, len(rows), 2048):
+                    mine = np.array(rows[at: at + 2048])
+                    vectors = np.array([values[k] for k in mine], dtype=np.float64).reshape(len(mine), size)
+                    if exhaustive:
+                        row, word = np.arange(len(mine)), np.zeros(len(mine), dtype=np.int64)
+                    else:
+                        row, found = passed_filters(_unit(vectors))
+                        row, word = np.divmod(np.unique(row * CODEWORDS + found // CODEWORDS), CODEWORDS)
+                    with np.errstate(over="ignore"):
+                        short = vectors.astype(np.float32)
+                    stored = short if (short == vectors).all() else vectors  # half the bytes where nothing is lost
+                    cuts = np.searchsorted(row, np.arange(len(mine) + 1)).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch.column(c).take(pa.array(mine)) for c in (0, 2, 3)), pa.array(np.full(len(mine), size, np.int32)),
+                         pa.array([v.tobytes() for v in stored], pa.binary()),
+                         pa.array([v.tobytes() for v in _bits(row, word, len(mine))], pa.binary()),
+                         pa.ListArray.from_arrays(pa.array(cuts), pa.array(word.astype(np.int32)))],
+                        names=["id", "label", "weight", "size", "vector", "words", "word"])
+    return run
+
+
+def _stored(values: list[bytes], size: int) -> np.ndarray:
+    return np.array([np.frombuffer(v, dtype=np.float32 if len(v) == 4 * size else np.float64) for v in values], dtype=np.float64)
 
 
 def _compare(cosine: float):
+    """Links of the vectors that meet at a codeword: their number per vector, and edges that connect them."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = Forest()
-        for table, group in _whole_groups(batches, ["size", "label", "filter", "i", "j"]):
-            times = np.bincount(group)
-            keep = np.flatnonzero(times[group] > 1)
-            if not len(keep):
+        for group in key_runs(batches, ["size", "label", "word", "i", "j"]):
+            if group.num_rows < 2:
+                continue
+            ids, weight, own = (group.column(c).to_numpy() for c in ("id", "weight", "block"))
+            size, word, i, j = (int(group.column(c)[0].as_py()) for c in ("size", "word", "i", "j"))
+            vectors = _unit(_stored(group.column("vector").to_pylist(), size))
+            near = vectors @ vectors.T
+            np.fill_diagonal(near, -1)
+            if i != j:
+                near[own[:, None] == own[None, :]] = -1
+            a, b = np.nonzero(near >= cosine - 1e-9)
+            for at in range(0, len(a), 1 << 16):  # the sum of one pair never depends on its neighbours
+                x, y = a[at: at + (1 << 16)], b[at: at + (1 << 16)]
+                near[x, y] = np.einsum("ij,ij->i", vectors[x], vectors[y])
+            linked = near >= cosine
+            a, b = np.nonzero(linked)
+            if not len(a):
                 continue
-            table, group = table.take(pa.array(keep)), group[keep]
-            ids, weight, own, i, j, which = (table.column(c).to_numpy() for c in ("id", "weight", "block", "i", "j", "filter"))
-            width = int(table.column("size")[0].as_py())
-            lists = table.column("filters").to_pylist()
-            passed = np.full((len(lists), max(map(len, lists)) + 1), 1 << 30, dtype=np.int64)
-            for k, x in enumerate(lists):
-                passed[k, : len(x)] = x
-            links = np.zeros(len(ids), dtype=np.int64)
-            vectors = np.frombuffer(b"".join(table.column("unit").to_pylist()), dtype=np.float64).reshape(len(ids), width)
-            for step in range(1, int(times.max())):
-                a = np.flatnonzero(group[step:] == group[:-step])
-                a = a[(i[a] == j[a]) | (own[a] != own[a + step])]
-                b = a + step
-                close = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= cosine
-                a, b = a[close], b[close]
-                # each link counts under the first filter that both pass
-                once = _first_common(passed[a], passed[b]) == which[a]
-                a, b = a[once], b[once]
-                np.add.at(links, a, weight[b])
-                np.add.at(links, b, weight[a])
-                forest.link(ids[a].tolist(), ids[b].tolist())
+            # a link counts at the first codeword that both vectors have
+            words = np.frombuffer(b"".join(group.column("words").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+            before = words & _bits(np.zeros(word, dtype=np.int64), np.arange(word), 1)
+            once = ~(before[a] & before[b]).any(axis=1)
+            links = np.bincount(a[once], weight[b[once]], len(ids)).astype(np.int64)
+            forest.link(ids.tolist(), ids[spanning_labels(linked | linked.T)].tolist())
             found = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.nulls(len(found), pa.int64()), pa.array(links[found])], names=["a", "b", "n"])
         edges = forest.edges()
@@ -174,11 +148,12 @@ def _compare(cosine: float):
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
-                    label_col: str = "label") -> DataFrame:
+                    label_col: str = "label", exhaustive: bool = False) -> DataFrame:
     """One row per vector: ``id_col``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of equal label link when their cosine, in double precision, is ``cosine`` or more. No
-    link below it is reported; nearly all above it are found (see ``PASSED``). ``n_links`` counts the
+    link below it is reported; nearly all above it are found (see ``PASSED``), and all of them with
+    ``exhaustive``, which compares every pair of a label in blocks. ``n_links`` counts the
     other vectors linked directly, ``component_id`` is the smallest id that links reach, ``kept`` marks
     the vector that has it. Null labels, and vectors that are null, empty, zero, of another length or
     that hold null or non-finite numbers, link with nothing. Equal vectors are compared once.
@@ -191,17 +166,18 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec
     fit = rows.where(c("id").isNotNull() & c("label").isNotNull() & c("vector").isNotNull()).where(sound)
     single = scratch.save(fit.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("weight"))
                           .withColumn("label", F.xxhash64("label")), "single")
-    passed = scratch.save(single.select(F.col("first").alias("id"), "vector").mapInArrow(
-        _filters, "id long, unit binary, filters array<int>"), "filters")
-    dealt = passed.join(single.select(F.col("first").alias("id"), "label", "weight"), "id") \
-        .withColumn("size", (F.octet_length("unit") / 8).cast("int")).withColumn("filter", F.explode("filters"))
-    blocks = dealt.groupBy("label", "filter", "size").agg(F.count("*").alias("n")).where("n > 1") \
-        .select("label", "filter", "size", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    dealt = dealt.join(blocks, ["label", "filter", "size"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+    passed = scratch.save(single.select(c("first").alias("id"), "vector", "label", "weight").mapInArrow(
+        lean(_filters(exhaustive)), "id long, label long, weight long, size int, vector binary, words binary, word array<int>"), "filters")
+    # filters with the same first codeword are joined together; fuller ones in pairs of blocks
+    keys = ["size", "label", "word"]
+    dealt = passed.withColumn("word", F.explode("word"))
+    blocks = dealt.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys, F.ceil(c("n") / BLOCK).alias("blocks"))
+    dealt = dealt.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), c("blocks") - 1))) \
         .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-    found = scratch.save(deal_by(dealt.select("label", "size", "filter", "i", "j", "block", "id", "weight", "unit", "filters"),
-                                 ["size", "label", "filter", "i", "j"]).mapInArrow(_compare(cosine), "a long, b long, n long"), "found")
+    keys += ["i", "j"]
+    found = scratch.save(deal_by(dealt.select(*keys, "block", "id", "weight", "vector", "words"), keys).mapInArrow(
+        lean(_compare(cosine)), "a long, b long, n long"), "found")
     roots = components(found.where("b is not null").select("a", "b"), scratch, "links").groupBy(c("node").alias("first")).agg(F.min("root").alias("root"))
     counts = found.where("n is not null").groupBy(c("a").alias("first")).agg(F.sum("n").alias("n"))
     classes = single.join(counts, "first", "left").join(roots, "first", "left").select(
