@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tooltally.config import daily_preset, window
 from tooltally.operators.consolidate import MERGED
 from tooltally.operators.facts import attribute, click_lookup
+from tooltally.operators.weekly import tool_weekly
 from tooltally.plans.daily import build_daily, daily_fact, refresh_daily, refresh_from_click_store, repair_stale_dates
+from tooltally.plans.publishing import PublishedTables
 from tooltally.plans.versions import daily_versions
-from tooltally.schemas import DAILY_COLUMNS, DAILY_MEASURES, GRAIN
+from tooltally.schemas import DAILY_COLUMNS, DAILY_MEASURES, GRAIN, WEEKLY_MEASURES
 from tooltally.session import scratch_database
 from tooltally.sources import sinks
 
@@ -104,3 +106,41 @@ def test_stored_clicks_are_not_shuffled(spark, src):
     plan = attribute(src.txn_lines.where("click_id is not null"), lookup.hint("merge"), how="inner") \
         ._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_readers_see_both_tables_old_or_both_new(spark, src):
+    days = [START + timedelta(days=k) for k in range(25)]
+    week = [(d, d - timedelta(days=d.weekday()), d + timedelta(days=6 - d.weekday()), 2018, 1) for d in days]
+    src = src.replace(retail_calendar=spark.createDataFrame(week, src.retail_calendar.schema))
+    tables = PublishedTables(spark, scratch_database(spark, "publish"))
+    win = daily_preset(START + timedelta(days=14))
+    first = build_daily(_as_of(src, win.end), window(START, START + timedelta(days=18))).persist()
+    tables.create(first, src.retail_calendar)
+
+    def state():
+        return {name: _rows(df, *sorted(df.columns)) for name, df in tables.read().items()}
+
+    def weekly(daily):
+        df = tool_weekly(daily, src.retail_calendar, WEEKLY_MEASURES)
+        return _rows(df, *sorted(df.columns))
+
+    columns = sorted(DAILY_COLUMNS)
+    old = {"daily": _rows(first, *columns), "weekly": weekly(first)}
+    assert state() == old
+    for stop in ("start", "daily_written", "weekly_written"):
+        def halt(step):
+            if step == stop:
+                raise Stopped
+        with pytest.raises(Stopped):
+            tables.refresh(src, win, halt)
+        assert state() == old
+    whole = first.where(~F.col("cal_dt").between(F.lit(win.start), F.lit(win.end))).unionByName(build_daily(src, win))
+    new = {"daily": _rows(whole, *columns), "weekly": weekly(whole)}
+    assert new["daily"] != old["daily"] and new["weekly"] != old["weekly"]
+    for _ in range(2):
+        tables.refresh(src, win)
+        assert state() == new
