@@ -256,6 +256,14 @@ def test_archive_round_trip(spark):
     assert head["WARC-Record-ID"] == "<urn:page:5>" and block.endswith(pages[4][2].encode())
 
 
+def test_bundles_are_read_by_several_tasks(spark):
+    folder = scratch_path(spark, "archive-tasks")
+    pages = spark.range(60).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.col("id").cast("string").alias("html"))
+    bundles = warc.write_archive(pages.repartition(12), folder, least_bytes=1 << 30).select("bundle").distinct().count()
+    tasks = warc.read_archive(spark, folder).groupBy(F.spark_partition_id()).count().collect()
+    assert bundles > 1 and len(tasks) == bundles and sum(r["count"] for r in tasks) == 60
+
+
 def test_minimum_cut_is_the_cheapest():
     for _ in range(60):
         n = pick.randint(1, 7)

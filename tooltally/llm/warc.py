@@ -152,6 +152,10 @@ def _write(folder: str, date: str):
     return run
 
 
+#: Tasks that read an archive, at most; with fewer bundles, one for each.
+READ_TASKS = 10_000
+
+
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                   date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> DataFrame:
     """Write a record for every page into bundles in ``folder``; returns the index of records.
@@ -198,7 +202,8 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the bundles that the index in ``folder`` names; response payloads are verified."""
     bundles = spark.read.parquet(f"{folder}/index").select("bundle").distinct()
-    return bundles.repartition("bundle").mapInArrow(
+    # a stated number: adaptive execution would merge the short list of bundles into one task
+    return bundles.repartition(max(1, min(bundles.count(), READ_TASKS))).mapInArrow(
         _read, "record_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary")
 
 
