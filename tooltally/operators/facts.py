@@ -127,9 +127,9 @@ def _device_bucket(device: str = "device_type") -> Column:
             .when(d.isNotNull(), F.lit(3)))
 
 
-def conversion_measures_from_lines(credited: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def conversion_measures_from_lines(credited: DataFrame, by: Sequence[str] = (), rows_as: str | None = None) -> DataFrame:
     """The twelve sales measures per grain from credited lines (tool already set),
-    and per value of the columns ``by``.
+    and per value of the columns ``by``. ``rows_as`` names a column for the number of lines.
 
     Per device bucket (desktop 1, mobile 2-3, other non-NULL): gmb over lines
     with dup_flag 0, igmb over all lines, trx the distinct (txn_id, item_id)
@@ -147,7 +147,8 @@ def conversion_measures_from_lines(credited: DataFrame, by: Sequence[str] = ())
                 .groupBy(*pair_keys)
                 .agg(sum_when(dup0, "gmb").alias("gmb"),
                      sum_when(None, "igmb").alias("igmb"),
-                     count_when(norb).alias("norb")))
+                     count_when(norb).alias("norb"),
+                     *([F.count("*").alias(rows_as)] if rows_as else [])))
     is_pair = F.col("txn_id").isNotNull() & F.col("item_id").isNotNull()
     aggs = []
     for i, dev in enumerate(("desktop", "mobile", "other"), start=1):
@@ -156,7 +157,9 @@ def conversion_measures_from_lines(credited: DataFrame, by: Sequence[str] = ())
                  sum_when(in_b, "igmb").cast("decimal(28,2)").alias(f"igmb_{dev}"),
                  count_when(in_b & is_pair).alias(f"trx_{dev}"),
                  sum_when(in_b, "norb").cast("bigint").alias(f"norb_{dev}")]
-    return per_pair.groupBy(*GRAIN, *by).agg(*aggs).select(*GRAIN, *by, *CONVERSION_MEASURES)
+    counted = [rows_as] if rows_as else []
+    aggs += [F.sum(c).alias(c) for c in counted]
+    return per_pair.groupBy(*GRAIN, *by).agg(*aggs).select(*GRAIN, *by, *CONVERSION_MEASURES, *counted)
 
 
 def conversion_daily(txns: DataFrame, lookup: DataFrame, win: ReportWindow,
@@ -188,16 +191,18 @@ def incremental_norb(txns: DataFrame, lookup: DataFrame, win: ReportWindow,
                  .cast("decimal(19,4)").alias("inorb")))
 
 
-def spend_daily(earnings: DataFrame, win: ReportWindow, by: Sequence[str] = ()) -> DataFrame:
+def spend_daily(earnings: DataFrame, win: ReportWindow, by: Sequence[str] = (), rows_as: str | None = None) -> DataFrame:
     """Publisher earnings per grain, and per value of the columns ``by``: mobile (non-zero
-    source), desktop (source 0) and all rows; NULL keys stay NULL groups and tool ids compare exactly."""
+    source), desktop (source 0) and all rows; NULL keys stay NULL groups and tool ids compare exactly.
+    ``rows_as`` names a column for the number of rows."""
     src = F.col("traffic_source")
     return (earnings.where(_between("earning_dt", win.start, win.end))
             .groupBy(F.col("earning_dt").alias("cal_dt"), "program_id", "publisher_id", "tool_id", *by)
             .agg(sum_when(src.isNotNull() & (src != C.SPEND_DESKTOP_SOURCE), "amount")
                  .cast("decimal(28,2)").alias("spend_mobile"),
                  sum_when(src == C.SPEND_DESKTOP_SOURCE, "amount").cast("decimal(28,2)").alias("spend_desktop"),
-                 sum_when(None, "amount").cast("decimal(28,2)").alias("spend_all")))
+                 sum_when(None, "amount").cast("decimal(28,2)").alias("spend_all"),
+                 *([F.count("*").alias(rows_as)] if rows_as else [])))
 
 
 def spend_by_device_label(earnings: DataFrame, win: ReportWindow) -> DataFrame:

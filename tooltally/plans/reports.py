@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tooltally.operators import analytics, checks, facts, inflation, weekly
+from tooltally.operators import analytics, checks, facts, inflation, periods, weekly
 from tooltally.operators.consolidate import MERGED, SPLIT, report_layout, tool_daily
 from tooltally.plans import runs
 from tooltally.plans.daily import build_daily, daily_fact, read_daily, rebuild
@@ -421,6 +421,14 @@ def tool_publisher_retention(spark: SparkSession, base: str) -> DataFrame:
     return analytics.tool_publisher_retention(sources(spark, base).ad_clicks, runs.SPAN_START, runs.SPAN_END)
 
 
+def distinct_counts_any_period(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct transactions and publishers of every span of months this year, from daily summaries."""
+    s = sources(spark, base)
+    table = f"{scratch_database(spark, 'sketches')}.daily_sketches"
+    periods.store_sketches(periods.daily_sketches(s.txn_lines, s.ad_clicks, runs.YEAR_TO_DATE), table)
+    return periods.span_counts(spark, table)
+
+
 def daily_table_versions(spark: SparkSession, base: str) -> DataFrame:
     """Every version of each daily row that half a year of daily refreshes published."""
     return daily_versions(sources(spark, base), runs.YEAR_START, runs.RUN_DATE)
@@ -469,10 +477,16 @@ def daily_clustered_write(spark: SparkSession, base: str) -> DataFrame:
     return read_daily(spark, f"{db}.tool_daily")
 
 
+def daily_two_key_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Write the year-to-date daily table so that a filter on publisher or programme alone reads few files."""
+    table = f"{scratch_database(spark, 'two_keys')}.tool_daily"
+    sinks.interleaved_write(_ytd_daily(sources(spark, base)), table, ("publisher_id", "program_id"))
+    return read_daily(spark, table)
+
+
 def source_row_validation(spark: SparkSession, base: str) -> DataFrame:
     """Validate the four fact tables into clean tables and a quarantine; return rule counts."""
     from tooltally.plans.validation import validate_sources
     s = sources(spark, base)
     db = scratch_database(spark, "validation")
     return validate_sources(s.facts(), db)
-

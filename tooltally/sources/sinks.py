@@ -16,7 +16,7 @@ from datetime import date
 from threading import Lock
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Upper bound on rows per output file, so a hot date does not produce one huge file.
@@ -212,6 +212,41 @@ def clustered_write(df: DataFrame, table: str, date_col: str = "cal_dt",
         .format("parquet").mode(mode).saveAsTable(table)
 
 
+def _rank(key: Column, bounds: Sequence, low: int = 0) -> Column:
+    """How many of the sorted ``bounds`` the key reaches, by halving; NULL reaches all."""
+    if not bounds:
+        return F.lit(low)
+    middle = len(bounds) // 2
+    return F.when(key < F.lit(bounds[middle]), _rank(key, bounds[:middle], low)) \
+        .otherwise(_rank(key, bounds[middle + 1:], low + middle + 1))
+
+
+def interleaved_write(df: DataFrame, table: str, keys: Sequence[str] = ("publisher_id", "program_id"), bits: int = 6,
+                      rows_per_file: int = 1_000_000, mode: str = "overwrite") -> None:
+    """Store rows so that a filter on any one of ``keys`` reads few files.
+
+    Each key is ranked among its quantiles, 2**``bits`` steps, and rows are laid out by the
+    interleaved bits of the ranks (Z-order). A file then spans a small range of every key, which its
+    statistics tell the reader. Keys should be few: each further one widens the ranges of the others.
+    """
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        steps = 1 << bits
+        points = [k / steps for k in range(1, steps)]
+        found = rows.agg(*[F.percentile_approx(k, points, 10 * steps).alias(k) for k in keys]).first()
+        place = F.lit(0)
+        for n, key in enumerate(keys):
+            bounds = sorted(set(found[key] or []))
+            # few distinct values spread over all steps, so that their highest bits tell them apart
+            rank = F.floor(_rank(F.col(key), bounds) * steps / (len(bounds) + 1)).cast("int")
+            for bit in range(bits):
+                place = place.bitwiseOR(F.shiftleft(F.shiftright(rank, bit).bitwiseAND(1), bit * len(keys) + len(keys) - 1 - n))
+        laid = rows.withColumn("_place", place).repartitionByRange("_place", *keys).sortWithinPartitions("_place", *keys).drop("_place")
+        laid.write.option("maxRecordsPerFile", rows_per_file).format("parquet").mode(mode).saveAsTable(table)
+    finally:
+        rows.unpersist()
+
+
 def bucketed_write(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
                    partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Store rows hash-bucketed (and sorted) by ``keys``, optionally by date folders too.
