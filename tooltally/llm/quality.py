@@ -14,15 +14,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tooltally.llm.common import lean
 
 #: Labelled texts of each class from which a dictionary is trained, at most; as many again
-#: of both classes fit the curve. Each sampled text gives one stretch of SAMPLE_CHARS.
+#: of both classes fit the curve. Texts are learned from whole, as far as each of the three
+#: samples stays within SAMPLE_BYTES.
 SAMPLE_TEXTS = 1600
-SAMPLE_CHARS = 3000
+SAMPLE_BYTES = 1 << 25
+#: Dictionaries are trained from sampled texts up to this size, so that no long text crowds out others.
+DICTIONARY_TEXT_BYTES = 3000
 DICTIONARY_BYTES = 1 << 20
 LEVEL = 3
 #: A text is compressed in independent pieces, so that its own repetitions don't hide the dictionary's part.
@@ -58,11 +61,15 @@ class QualityModel:
 
 
 def _dictionary(samples: list[bytes]) -> bytes:
-    """A trained dictionary, or the samples themselves where they are too few to train one."""
+    """A trained dictionary, or the samples themselves where they are too few to train one.
+
+    Longer texts than ``DICTIONARY_TEXT_BYTES`` are used only if there are no others.
+    """
+    samples = [t for t in samples if len(t) <= DICTIONARY_TEXT_BYTES] or samples
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b"\n".join(samples)[:DICTIONARY_BYTES] or b"        "
+        return b"\n".join(samples) or b"        "
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -84,8 +91,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id_c
 
     ``labels`` has ``id_col`` and ``label`` (1 good, 0 bad; null labels are left out). The sample
     holds at most ``SAMPLE_TEXTS`` texts of each class for the dictionaries and twice as many of
-    both for the curve, chosen by a hash of the id, so a rerun fits the same model. With labels
-    of one class only, or none, every text scores as the smoothed share of good labels.
+    both for the curve, chosen by a hash of the id, so a rerun fits the same model. Sampled texts
+    are used whole; should they exceed ``SAMPLE_BYTES``, the last ones are left out, the very long
+    first. With labels of one class only, or none, every text scores as the smoothed share of good labels.
     """
     order = F.xxhash64(F.lit("sample"), id_col)
     known = labels.where(F.col(label).isin(0, 1)).groupBy(id_col).agg(F.max(label).alias("y")) \
@@ -95,11 +103,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id_c
                  known.where("not curve and y = 1").orderBy("order").limit(SAMPLE_TEXTS),
                  known.where("curve").orderBy("order").limit(2 * SAMPLE_TEXTS)):
         picked = rows if picked is None else picked.union(rows)
-    # a stretch from anywhere in the text: its place follows from the id
-    start = F.pmod(F.xxhash64(id_col), F.greatest(F.lit(1), F.length(text_col) - SAMPLE_CHARS)).cast("int") + 1
-    found = docs.join(F.broadcast(picked), id_col).select(
-        id_col, "y", "curve", F.col(text_col).substr(start, F.lit(SAMPLE_CHARS)).alias("piece")).dropDuplicates([id_col])
-    sample = [(r.y, r.curve, (r.piece or "").encode()) for r in found.orderBy(id_col).collect()]
+    size = F.octet_length("text")
+    room = Window.partitionBy("curve", F.when(~F.col("curve"), F.col("y"))).orderBy(size > SAMPLE_BYTES // 64, "order")
+    texts = docs.select(id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    found = texts.join(F.broadcast(picked), id_col).dropDuplicates([id_col]) \
+        .withColumn("total", F.sum(size.cast("long")).over(room)).where(F.col("total") <= SAMPLE_BYTES)
+    sample = [(r.y, r.curve, r.text.encode()) for r in found.select(id_col, "y", "curve", "text").orderBy(id_col).collect()]
     bad, good = (_dictionary([t for y, curve, t in sample if y == k and not curve and t]) for k in (0, 1))
     model = QualityModel(bad, good)
     labelled = [(y, t) for y, curve, t in sample if curve]
