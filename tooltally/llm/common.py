@@ -17,11 +17,15 @@ from tooltally.session import scratch_path
 #: 500,000 rows of a few longs are about 20 MB on each executor.
 BROADCAST_ROWS = 500_000
 
+#: Whether a query's shuffle files are removed when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Tables of one run in the cluster's shared checkpoint folder.
 
-    Writing a table cuts its lineage, so a lost executor costs one stage, not the job.
+    Writing a table cuts its lineage, so a lost executor costs one stage, not the job. The shuffle
+    files behind a table go as soon as it is written, not when the driver next collects garbage.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -31,7 +35,15 @@ class Scratch:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, None)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(SHUFFLE_CLEANUP)
+            else:
+                self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self._made.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

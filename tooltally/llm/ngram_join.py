@@ -6,18 +6,19 @@ least one whole fragment, and only documents that share one are compared. Their
 then counted fragment by fragment and summed per pair.
 
 Standing lines and passages fill single fragments of many unrelated documents. There are a few
-fragments more than needed, so that similar documents agree on several; a document that shares
-fewer with all others together is similar to none.
+fragments more than needed, so that similar documents agree on several. So each document can do
+without as many of its most common fragments, and those of standing text no longer tie it to others.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tooltally.llm.common import Scratch, components, deal_by, join_ids, key_runs, lean, spanning_labels
@@ -25,6 +26,8 @@ from tooltally.llm.words import mix, shingle_sets
 
 #: Documents in a block of one comparison; larger candidate groups become pairs of blocks.
 BLOCK = 512
+#: Copies of a set, on average, that one round of comparisons shuffles; large groups take more rounds.
+COPIES = 4
 #: N-grams of one fragment while overlaps are counted.
 COLUMNS = 2048
 
@@ -84,31 +87,30 @@ def _profiles(words: int, percent: int):
                 sums = np.zeros(n + 1, dtype=np.uint64)
                 np.cumsum(mix(found), out=sums[1:])
                 k = sizes.find(n) if n else 0
-                if n:
-                    parts += [(c, *_fragment_hashes(found, sums, c, sizes.fragments(c), sizes.spare(c))) for c in (k, k + 1)]
-                rows.append((n, k, sums[-1], np.bitwise_xor.reduce(found * np.uint64(n | 1)) if n else 0))
-            table = np.array(rows, dtype=np.uint64).reshape(-1, 4).view(np.int64)
-            target, hashes, spare = zip(*parts) if parts else [()] * 3
-            flat = np.concatenate(hashes).view(np.int64) if parts else np.empty(0, np.int64)
-            cut = pa.StructArray.from_arrays(
-                [pa.array([c & 1 for c in target], pa.int64()), pa.array(spare, pa.int32()), _lists([len(h) for h in hashes], pa.array(flat))],
-                names=["odd", "spare", "fragments"])
+                cuts = [_fragment_hashes(found, sums, c, sizes.fragments(c), sizes.spare(c)) for c in (k, k + 1)] if n else []
+                parts.append(np.concatenate([c[0] for c in cuts]) if n else np.empty(0, np.uint64))
+                spare = [c[1] for c in cuts] or [0, 0]
+                rows.append((n, k, sums[-1].view(np.int64), np.bitwise_xor.reduce(found * np.uint64(n | 1)).view(np.int64) if n else 0,
+                             spare[k & 1], spare[1 - (k & 1)]))
+            table = np.array(rows, dtype=np.int64).reshape(-1, 6)
+            flat = np.concatenate(parts).view(np.int64) if parts else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(table[:, c]) for c in range(4)), _lists([2 * (r[0] > 0) for r in rows], cut)],
-                names=["id", "n", "size_class", "h1", "h2", "cuts"])
+                [batch.column(0), *(pa.array(table[:, c]) for c in range(6)), _lists([len(x) for x in parts], pa.array(flat))],
+                names=["id", "n", "size_class", "h1", "h2", "spare_even", "spare_odd", "fragments"])
     return run
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose fragment another row has too, from partitions sorted by fragment."""
-    held, seen = np.empty((2, 0), dtype=np.int64), False  # the last row, and whether it equals the one before
+    """Each set once for every fragment that another set has too, from partitions sorted by fragment and set."""
+    held, seen = np.empty((2, 0), dtype=np.int64), False  # the last row, and whether the one before has its fragment
 
     def out(rows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1])], names=["fragment", "id"])
+        return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1])], names=["fragment", "h1"])
 
     for batch in batches:
         rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
         if rows.shape[1]:
+            rows = rows[:, np.concatenate(([True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)))]
             same = np.concatenate(([seen], rows[0, 1:] == rows[0, :-1]))
             yield out(rows[:, :-1][:, same[:-1] | same[1:]])
             held, seen = rows[:, -1:], bool(same[-1])
@@ -116,15 +118,15 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(held)
 
 
-def _candidates(single: DataFrame, scratch: Scratch) -> DataFrame:
-    """Edges that connect all documents which may be similar, from their ids and ``cuts``."""
-    parts = single.select("id", F.inline("cuts")).select(F.explode("fragments").alias("fragment"), "id")
-    shared = scratch.save(deal_by(parts, ["fragment"]).mapInArrow(lean(_shared), "fragment long, id long"), "shared")
-    shared = shared.withColumn("odd", F.col("fragment").bitwiseAND(F.lit(1).cast("long")))
-    needed = single.select("id", F.inline(F.transform("cuts", lambda c: F.struct(c.odd.alias("odd"), c.spare.alias("spare")))))
-    enough = scratch.save(shared.groupBy("id", "odd").count().join(needed, ["id", "odd"]).where("count > spare")
-                          .select("id", "odd").distinct(), "enough")
-    matched = scratch.save(join_ids(shared, enough, ["id", "odd"]).select("fragment", "id"), "matched")
+def _candidates(shared: DataFrame, single: DataFrame, scratch: Scratch) -> DataFrame:
+    """Edges that connect all documents which may be similar, from the fragments that sets share."""
+    spare = F.when(F.col("fragment").bitwiseAND(F.lit(1).cast("long")) == 1, F.col("spare_odd")).otherwise(F.col("spare_even"))
+    times = shared.groupBy("fragment").agg(F.count("*").alias("times"))
+    # similar sets share more fragments than ``spare``, so they still share one without the most common ones of each
+    common_first = Window.partitionBy("id", F.col("fragment").bitwiseAND(F.lit(1).cast("long"))).orderBy(F.desc("times"), "fragment")
+    matched = scratch.save(
+        shared.join(times, "fragment").join(single.select("id", "h1", "spare_even", "spare_odd"), "h1")
+        .withColumn("place", F.row_number().over(common_first)).where(F.col("place") > spare).select("fragment", "id"), "matched")
     least = matched.groupBy("fragment").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     # a document ties the first documents of its fragments to the smallest of them; near copies do so alike
     tied = matched.join(least, "fragment").groupBy("id").agg(F.min("least").alias("first"), F.collect_set("least").alias("others"))
@@ -187,14 +189,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = scratch.save(docs.mapInArrow(
-        lean(_profiles(words, percent)), "id long, n long, size_class long, h1 long, h2 long, "
-        "cuts array<struct<odd: long, spare: int, fragments: array<long>>>"), "profiles")
-    key = ["n", "h1", "h2"]
-    first = scratch.save(rows.where("n > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("first")), "first")
+    profiles = scratch.save(docs.mapInArrow(
+        lean(_profiles(words, percent)), "id long, n long, size_class long, h1 long, h2 long, spare_even long, spare_odd long, "
+        "fragments array<long>"), "profiles")
+    rows = scratch.save(profiles.drop("fragments"), "rows")
     # copies have equal sets: only the first of them is compared
-    single = rows.join(first.select(F.col("first").alias("id"), *key), ["id", *key], "left_semi").select("id", "size_class", "cuts")
-    candidates = components(_candidates(single, scratch), scratch, "candidates")
+    key = ["n", "h1", "h2"]
+    single = scratch.save(rows.where("n > 0 and id is not null").groupBy(*key, "size_class", "spare_even", "spare_odd")
+                          .agg(F.min("id").alias("id")), "single")
+    first = single.select(*key, F.col("id").alias("first"))
+    parts = profiles.where("id is not null").select(F.explode("fragments").alias("fragment"), "h1")
+    shared = scratch.save(deal_by(parts, ["fragment"], ["h1"]).mapInArrow(lean(_shared), "fragment long, h1 long"), "shared")
+    scratch.drop("profiles")
+    candidates = components(_candidates(shared, single, scratch), scratch, "candidates")
     # sets are compared with those of their own range of sizes and the next
     places = candidates.select(F.col("node").alias("id"), "root").join(single.select("id", "size_class"), "id") \
         .select("id", "root", F.explode(F.array("size_class", F.col("size_class") + 1)).alias("target"))
@@ -202,14 +209,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         .select("root", "target", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     members = scratch.save(places.join(sized, ["root", "target"]).groupBy("id").agg(
         F.collect_set(F.struct("root", "target", "blocks")).alias("groups")), "members")
-    sets = join_ids(docs, members, "id").select("id", "text", "groups").mapInArrow(
+    sets = scratch.save(join_ids(docs, members, "id").select("id", "text", "groups").mapInArrow(
         lean(_sets(words)), "id long, groups array<struct<root: long, target: long, blocks: long>>, grams binary")
-    dealt = sets.where("octet_length(grams) > 0").select("id", "grams", F.inline("groups")) \
+        .where("octet_length(grams) > 0"), "sets")
+    dealt = sets.select("id", "grams", F.inline("groups")) \
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
         .select("root", "target", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "grams")
-    # written first, so that no task runs two Python workers at once
-    links = scratch.save(deal_by(dealt, ["root", "target", "i", "j"]).mapInArrow(lean(_links(percent)), "a long, b long"), "similar")
+    # each block meets all others of its group: in rounds, so that the copies on disk grow with the sets only
+    meeting = ["root", "target", "i", "j"]
+    copies = members.select("id", F.inline("groups")).agg(F.sum("blocks"), F.count_distinct("id")).first()
+    rounds = -(-(copies[0] or 0) // (COPIES * max(1, copies[1]))) or 1
+    links = [scratch.save(deal_by(dealt.where(F.pmod(F.xxhash64(*meeting), F.lit(rounds)) == r), meeting)
+                          .mapInArrow(lean(_links(percent)), "a long, b long"), f"similar-{r}") for r in range(rounds)]
+    links = reduce(DataFrame.union, links)
     same_id = rows.where("n > 0").join(first, key).where("id <> first").select("id", "first")
     linked = components(links.union(same_id), scratch, "links")
     linked = linked.groupBy(F.col("node").alias("id")).agg(F.min("root").alias("root"))
