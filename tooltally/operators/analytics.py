@@ -12,7 +12,7 @@ from tooltally.config import ReportWindow
 from tooltally.functions.columns import count_when, safe_ratio, sum_when
 from tooltally.operators.facts import affiliate_lines, attribute
 from tooltally.operators.graph import connected_components
-from tooltally.session import checkpoint_root
+from tooltally.session import checkpoint_root, fixed_deal
 
 
 def _lookup_range(clicks: DataFrame, win: ReportWindow) -> DataFrame:
@@ -126,21 +126,23 @@ def spend_anomaly_flags(earnings: DataFrame, start: date, end: date, days: int =
     count 0), for every day from ``start + days`` to ``end``.
 
     The series is densified only where a window can be non-zero: each day with
-    spend adds zero rows for the ``days`` days after it (a bounded expansion, no
-    cross product). Sums of spend and squared spend over a range window are exact
+    spend is followed by zero rows up to the next one, ``days`` at most, so no day
+    is made twice. Sums of spend and squared spend over a range window are exact
     decimals, so the test ``(n*x - S)^2 > sigmas^2 * (n*Q - S^2)`` has no rounding.
     """
     in_span = F.col("earning_dt").between(F.lit(start), F.lit(end))
     daily = (earnings.where(in_span)
              .groupBy(F.col("earning_dt").alias("cal_dt"), "program_id", "tool_id")
-             .agg(sum_when(None, "amount").cast("decimal(38,2)").alias("spend")))
-    followers = (daily.select("program_id", "tool_id",
-                              F.explode(F.sequence(F.date_add("cal_dt", 1), F.date_add("cal_dt", days)))
-                              .alias("cal_dt"))
-                 .where(F.col("cal_dt") <= F.lit(end))
-                 .select("cal_dt", "program_id", "tool_id", F.lit(0).cast("decimal(38,2)").alias("spend")))
-    series = (daily.unionByName(followers).groupBy("cal_dt", "program_id", "tool_id")
-              .agg(F.sum("spend").cast("decimal(20,2)").alias("spend")))
+             .agg(sum_when(None, "amount").cast("decimal(20,2)").alias("spend")))
+    daily = fixed_deal(daily, "program_id", "tool_id")
+    following = F.lead("cal_dt").over(Window.partitionBy("program_id", "tool_id").orderBy("cal_dt"))
+    last = F.least(F.date_add("cal_dt", days), F.date_sub(following, 1), F.lit(end))
+    series = (daily.withColumn("last", last)
+              .select("program_id", "tool_id", F.col("cal_dt").alias("paid"), F.col("spend").alias("paid_spend"),
+                      F.explode(F.sequence("cal_dt", "last")).alias("cal_dt"))
+              .select("cal_dt", "program_id", "tool_id",
+                      F.when(F.col("cal_dt") == F.col("paid"), F.col("paid_spend"))
+                      .otherwise(F.lit(0)).cast("decimal(20,2)").alias("spend")))
     day_no = F.datediff("cal_dt", F.lit(start))
     w = Window.partitionBy("program_id", "tool_id").orderBy(day_no).rangeBetween(-days, -1)
     x = F.col("spend")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution coalesces small shuffle
 # partitions, splits skewed sort-merge partitions and turns joins into broadcasts
@@ -64,6 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def fixed_deal(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` to the session's shuffle partitions, which are not merged later.
+
+    For steps whose rows take far more memory than their compressed shuffle size tells.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark)
