@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -146,48 +148,75 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 
+#: The characters of Latin texts, which need no Unicode normalisation, and what they become in lower case.
+LATIN = "".join(dict.fromkeys("".join(chr(c) + chr(c).lower() for c in range(0x250))))
+#: What the Latin path leaves to the tokenizer: other and control characters, and "<", with which special tokens begin.
+OTHER = re.compile("[<\x00-\x08\x0e-\x1f\x7f\u0250-\U0010ffff]")
+
+
+def latin_pattern(pattern: str) -> Callable[[str], list[str]]:
+    """``findall`` of a splitting pattern for lower-cased Latin texts.
+
+    The standard library's matcher takes half the time but knows no Unicode classes, so these are spelt
+    out; patterns that this changes keep the slower one.
+    """
+    split = regex.compile(pattern)
+    spelt = re.sub(r"\\p\{\w+\}|\\s", lambda m: re.escape("".join(regex.findall(m.group(), LATIN))), pattern)
+    probe = f"{LATIN} {' '.join(LATIN)} it's we'll 'tis o'clock a1b22 ...x"
+    try:
+        fast = re.compile(spelt)
+    except re.error:
+        return split.findall
+    return fast.findall if fast.findall(probe) == split.findall(probe) else split.findall
+
+
+class Remembered(dict):
+    """Results of ``find`` by argument."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.find(key)
+        return found
+
+
 class WordEncoder:
     """Token ids of texts for vocabularies that lower-case and drop white space.
 
-    There a text's ids are those of its words one after another, so each word is encoded once and
-    remembered. Words of Latin letters, which need no Unicode normalisation, go straight to the
-    vocabulary's merges; all others through the whole tokenizer. Other kinds of vocabulary get
-    their texts whole.
+    There a text's ids are those of its words one after another. Texts of Latin letters are cut into
+    the vocabulary's parts of words, which go straight to its merges; words of all other texts go through
+    the whole tokenizer. Each part and word is encoded once and remembered. Other kinds of vocabulary
+    get their texts whole.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         steps = ((json.loads(tokenizer_json).get("pre_tokenizer") or {}).get("pretokenizers") or [{}])
-        self.split = regex.compile(steps[0].get("pattern", {}).get("Regex", ".+"))
+        self.split = latin_pattern(steps[0].get("pattern", {}).get("Regex", ".+"))
         # printable bytes stand for themselves in a byte-level vocabulary, the others follow from 256
         odd = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
         self.symbols = {b: 256 + k for k, b in enumerate(odd)}
+        self.words, self.parts = Remembered(self._word), Remembered(self._part)
         probe = "Ab's cd,\néf 12..."
         self.by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
-        self.by_part = self.by_word and all(self._parts(w) == self._whole(w) for w in probe.split())
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.by_part = self.by_word and self._latin(probe) == self._whole(probe)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _part(self, part: str) -> bytes:
         symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.symbols)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], dtype="<u4").tobytes()
+        tokens = self.tokenizer.model.tokenize(symbols)
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
-    def _parts(self, word: str) -> bytes:
-        return b"".join(map(self._part, self.split.findall(word.lower())))
+    def _latin(self, text: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, self.split(text.lower())))
 
     def _word(self, word: str) -> bytes:
-        if not self.by_part or "<" in word or word and max(word) >= "\u0250":
-            return self._whole(word)
-        out = []
-        for part in self.split.findall(word.lower()):
-            ids = self.parts.get(part)
-            if ids is None:
-                ids = self.parts[part] = self._part(part)
-            out.append(ids)
-        return b"".join(out)
+        return self._whole(word) if not self.by_part or OTHER.search(word) else self._latin(word)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -197,12 +226,9 @@ class WordEncoder:
             self.words.clear()
         if len(self.parts) > REMEMBERED_PARTS:
             self.parts.clear()
-        words = text.replace("\n", " ").split(" ")
-        known = self.words
-        for word in words:
-            if word not in known:
-                known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        if self.by_part and not OTHER.search(text):
+            return self._latin(text)
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def _pieces(tokenizer_json: str, capacity: int, end_id: int, with_ids: bool):
