@@ -8,6 +8,9 @@ then counted fragment by fragment and summed per pair.
 Standing lines and passages fill single fragments of many unrelated documents. There are a few
 fragments more than needed, so that similar documents agree on several. So each document can do
 without as many of its most common fragments, and those of standing text no longer tie it to others.
+
+Where longer passages still tie many documents together, those are cut again, into several times as
+many fragments of an n-gram or two. Then almost only fragments of a document's own text are matched.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from tooltally.llm.words import mix, shingle_sets
 BLOCK = 512
 #: Copies of a set, on average, that one round of comparisons shuffles; large groups take more rounds.
 COPIES = 4
+#: Spare fragments of documents in large groups, for each in which similar ones can differ.
+FINER = 3
 #: N-grams of one fragment while overlaps are counted.
 COLUMNS = 2048
 
@@ -35,8 +40,9 @@ COLUMNS = 2048
 class SizeClasses:
     """Ranges of set sizes; a set can only be similar to sets of its own range and its neighbours."""
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, fine: bool = False):
         self.percent = percent
+        self.fine = fine
         self.bounds = [1]
 
     def _grow(self) -> None:
@@ -50,14 +56,16 @@ class SizeClasses:
 
     def fragments(self, k: int) -> int:
         """More than two similar sets can differ in when the larger is in range ``k``."""
+        return self.differing(k) + 1 + self.spare(k)
+
+    def differing(self, k: int) -> int:
         while len(self.bounds) < k + 2:
             self._grow()
-        differing = (100 - self.percent) * 2 * (self.bounds[k + 1] - 1) // (100 + self.percent)
-        return differing + 1 + self.spare(k)
+        return (100 - self.percent) * 2 * (self.bounds[k + 1] - 1) // (100 + self.percent)
 
     def spare(self, k: int) -> int:
         """Further fragments in which similar sets agree; so many may be empty and are then left out."""
-        return 2 + (self.bounds[k + 1] - 1) * (100 - self.percent) // 1000
+        return 2 + (FINER * self.differing(k) if self.fine else (self.bounds[k + 1] - 1) * (100 - self.percent) // 1000)
 
 
 def _fragment_hashes(found: np.ndarray, sums: np.ndarray, k: int, count: int, spare: int) -> tuple[np.ndarray, int]:
@@ -77,9 +85,9 @@ def _lists(lengths: list[int], values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)), values)
 
 
-def _profiles(words: int, percent: int):
+def _profiles(words: int, percent: int, fine: bool = False):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = SizeClasses(percent)
+        sizes = SizeClasses(percent, fine)
         for batch in batches:
             rows, parts = [], []
             for found in shingle_sets(batch.column(1), words):
@@ -118,19 +126,22 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(held)
 
 
-def _candidates(shared: DataFrame, single: DataFrame, scratch: Scratch) -> DataFrame:
-    """Edges that connect all documents which may be similar, from the fragments that sets share."""
+def _candidates(profiles: DataFrame, single: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Groups, as (node, root), that hold together all documents which may be similar, from the fragments that sets share."""
+    parts = profiles.where("id is not null").select(F.explode("fragments").alias("fragment"), "h1")
+    shared = scratch.save(deal_by(parts, ["fragment"], ["h1"]).mapInArrow(lean(_shared), "fragment long, h1 long"), f"{name}-shared")
     spare = F.when(F.col("fragment").bitwiseAND(F.lit(1).cast("long")) == 1, F.col("spare_odd")).otherwise(F.col("spare_even"))
     times = shared.groupBy("fragment").agg(F.count("*").alias("times"))
     # similar sets share more fragments than ``spare``, so they still share one without the most common ones of each
     common_first = Window.partitionBy("id", F.col("fragment").bitwiseAND(F.lit(1).cast("long"))).orderBy(F.desc("times"), "fragment")
     matched = scratch.save(
         shared.join(times, "fragment").join(single.select("id", "h1", "spare_even", "spare_odd"), "h1")
-        .withColumn("place", F.row_number().over(common_first)).where(F.col("place") > spare).select("fragment", "id"), "matched")
+        .withColumn("place", F.row_number().over(common_first)).where(F.col("place") > spare).select("fragment", "id"), f"{name}-matched")
     least = matched.groupBy("fragment").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     # a document ties the first documents of its fragments to the smallest of them; near copies do so alike
     tied = matched.join(least, "fragment").groupBy("id").agg(F.min("least").alias("first"), F.collect_set("least").alias("others"))
-    return tied.select(F.explode(F.array_union("others", F.array("id"))).alias("id"), "first").where("id <> first").distinct()
+    edges = tied.select(F.explode(F.array_union("others", F.array("id"))).alias("id"), "first").where("id <> first").distinct()
+    return components(edges, scratch, name)
 
 
 def _sets(words: int):
@@ -189,19 +200,24 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = scratch.save(docs.mapInArrow(
-        lean(_profiles(words, percent)), "id long, n long, size_class long, h1 long, h2 long, spare_even long, spare_odd long, "
-        "fragments array<long>"), "profiles")
+    kinds = "id long, n long, size_class long, h1 long, h2 long, spare_even long, spare_odd long, fragments array<long>"
+    profiles = scratch.save(docs.mapInArrow(lean(_profiles(words, percent)), kinds), "profiles")
     rows = scratch.save(profiles.drop("fragments"), "rows")
     # copies have equal sets: only the first of them is compared
     key = ["n", "h1", "h2"]
     single = scratch.save(rows.where("n > 0 and id is not null").groupBy(*key, "size_class", "spare_even", "spare_odd")
                           .agg(F.min("id").alias("id")), "single")
     first = single.select(*key, F.col("id").alias("first"))
-    parts = profiles.where("id is not null").select(F.explode("fragments").alias("fragment"), "h1")
-    shared = scratch.save(deal_by(parts, ["fragment"], ["h1"]).mapInArrow(lean(_shared), "fragment long, h1 long"), "shared")
+    candidates = _candidates(profiles, single, scratch, "candidates")
     scratch.drop("profiles")
-    candidates = components(_candidates(shared, single, scratch), scratch, "candidates")
+    large = candidates.groupBy("root").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("root")
+    crowd = scratch.save(candidates.join(large, "root").select(F.col("node").alias("id")), "crowd")
+    if not crowd.isEmpty():
+        finer = scratch.save(join_ids(docs, crowd, "id").mapInArrow(lean(_profiles(words, percent, fine=True)), kinds), "finer-profiles")
+        own = finer.select("id", "h1", "spare_even", "spare_odd").distinct()
+        candidates = candidates.join(large, "root", "left_anti").select("node", "root").union(
+            _candidates(finer, own, scratch, "finer"))
+        scratch.drop("finer-profiles")
     # sets are compared with those of their own range of sizes and the next
     places = candidates.select(F.col("node").alias("id"), "root").join(single.select("id", "size_class"), "id") \
         .select("id", "root", F.explode(F.array("size_class", F.col("size_class") + 1)).alias("target"))
